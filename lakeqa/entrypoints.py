@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from lakeqa.functions.embedding import HashingEmbedder, nonzero_weights
 from lakeqa.functions.text import sales_sentence
-from lakeqa.operators import aggregation, answering, cleaning, knn, messages
-from lakeqa.plans import refresh
-from lakeqa.schemas import DEFAULT_DIM, DEFAULT_K, GOLD, INDEX, SILVER
+from lakeqa.operators import aggregation, answering, cleaning, history, knn, messages
+from lakeqa.plans import end_to_end, refresh, updates
+from lakeqa.schemas import DEFAULT_DIM, DEFAULT_K, GOLD, INDEX, MESSAGE, SILVER, TRANSACTION
 from lakeqa.sources.index import load_index, live_version, usable_entries
 from lakeqa.sources.messages import publish
 from lakeqa.sources.tables import read_table
+from lakeqa.sources.versioned import read_latest
+from lakeqa.streaming import answers as stream_answers
+from lakeqa.streaming import ingest, totals
 from lakeqa.workspace import fresh_dir
 
 
@@ -222,3 +225,92 @@ def nearest_entries_offline(spark: SparkSession, tables_dir: str, k: int = DEFAU
         .select("question_id", emb.embed(F.col("question")).alias("embedding"))
     )
     return knn.nearest(asked, entries, k=k)
+
+
+# Index update calls
+
+
+def index_update_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.update_history(table(spark, tables_dir, "index_updates"))
+
+
+def replace_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply every update call to a fresh index and return the texts it ends with."""
+    root = fresh_dir(spark, "replaced-index")
+    return updates.apply_index_updates(spark, table(spark, tables_dir, "index_updates"), f"{root}/index")
+
+
+def answers_as_of_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return updates.answers_as_of_updates(table(spark, tables_dir, "questions"), table(spark, tables_dir, "index_updates"))
+
+
+# Streams, each run until caught up with what the source holds
+
+
+def stream_of(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
+    """A table file read as a file stream: the folder, filtered to that one file."""
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(tables_dir)
+    )
+
+
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_of(spark, tables_dir, "messages", MESSAGE)
+
+
+def stream_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the topic from the earliest record; a second run from the checkpoint adds nothing."""
+    bronze = f"{fresh_dir(spark, 'stream-bronze')}/bronze"
+    for _ in range(2):
+        ingest.run_until_caught_up(ingest.start_bronze(_records(spark, tables_dir), bronze, trigger={"availableNow": True}))
+    return read_table(spark, bronze, TRANSACTION)
+
+
+def stream_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    silver = f"{fresh_dir(spark, 'stream-silver')}/silver"
+    ingest.run_until_caught_up(ingest.start_silver(_records(spark, tables_dir), silver, trigger={"availableNow": True}))
+    return read_table(spark, silver, SILVER)
+
+
+def _totals(spark: SparkSession, tables_dir: str, start, name: str) -> DataFrame:
+    root = fresh_dir(spark, name)
+    query = start(_records(spark, tables_dir), f"{root}/table", f"{root}/_checkpoints", trigger={"availableNow": True})
+    ingest.run_until_caught_up(query)
+    return read_latest(spark, f"{root}/table")
+
+
+def stream_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _totals(spark, tables_dir, totals.start_category_totals, "stream-totals")
+
+
+def stream_daily_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _totals(spark, tables_dir, totals.start_daily_category_sales, "stream-daily")
+
+
+def stream_index_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _totals(spark, tables_dir, totals.start_index_refresh, "stream-index").select("doc_id", "text", "embedding")
+
+
+def stream_answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = fresh_dir(spark, "stream-answers")
+    questions = stream_of(spark, tables_dir, "questions", table(spark, tables_dir, "questions").schema)
+    query = stream_answers.start_answering(
+        spark,
+        questions,
+        table(spark, tables_dir, "question_vectors"),
+        table_path(tables_dir, "index_entries"),
+        f"{root}/answers",
+        f"{root}/_checkpoints",
+        trigger={"availableNow": True},
+    )
+    ingest.run_until_caught_up(query)
+    return stream_answers.read_answers(spark, f"{root}/answers")
+
+
+def messages_to_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return end_to_end.messages_to_answers(
+        spark, _records(spark, tables_dir), table(spark, tables_dir, "questions"), lake(spark, "end-to-end")
+    )
