@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from lakeqa.functions.embedding import HashingEmbedder, nonzero_weights
 from lakeqa.functions.text import sales_sentence
-from lakeqa.operators import aggregation, answering, cleaning, history, knn, messages
+from lakeqa import models
+from lakeqa.operators import aggregation, answering, approx, cleaning, history, knn, messages
 from lakeqa.plans import end_to_end, refresh, updates
 from lakeqa.schemas import DEFAULT_DIM, DEFAULT_K, GOLD, INDEX, MESSAGE, SILVER, TRANSACTION
 from lakeqa.sources.index import load_index, live_version, usable_entries
-from lakeqa.sources.messages import publish
+from lakeqa.sources.messages import message_stream, publish
 from lakeqa.sources.tables import read_table
 from lakeqa.sources.versioned import read_latest
 from lakeqa.streaming import answers as stream_answers
@@ -314,3 +315,53 @@ def messages_to_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return end_to_end.messages_to_answers(
         spark, _records(spark, tables_dir), table(spark, tables_dir, "questions"), lake(spark, "end-to-end")
     )
+
+
+# Approximate search and caller models
+
+
+def approx_nearest_entries(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    qv = answering.usable_vectors(table(spark, tables_dir, "question_vectors"))
+    return approx.approx_nearest(qv, _usable_index(spark, tables_dir).select("doc_id", "embedding"), k=k)
+
+
+def embed_with_model(spark: SparkSession, tables_dir: str, make_client=None, dim: int = DEFAULT_DIM) -> DataFrame:
+    """``kind, item_id, position, embedding`` for every question and every submitted index text.
+
+    ``make_client`` builds the caller's embedding client on each executor; without one
+    an offline client with the default embedder's vectors stands in. Each distinct text
+    is embedded once.
+    """
+    embedder = models.ModelEmbedder(make_client or models.local_hashing_client(dim), dim=dim)
+    asked = table(spark, tables_dir, "questions").select(
+        F.lit("question").alias("kind"),
+        F.col("question_id").alias("item_id"),
+        F.lit(None).cast("int").alias("position"),
+        F.col("question").alias("text"),
+    )
+    submitted = table(spark, tables_dir, "index_updates").select(
+        F.lit("index_text").alias("kind"), F.col("update_id").alias("item_id"), "position", "text"
+    )
+    both = asked.unionByName(submitted)
+    return models.embed_distinct(both, "text", embedder).select("kind", "item_id", "position", "embedding")
+
+
+def answer_with_model(spark: SparkSession, tables_dir: str, make_client=None) -> DataFrame:
+    """Answers generated by the caller's language model from each question's prompt.
+
+    Without ``make_client`` an offline extractive client (the first context passage)
+    stands in for the hosted model.
+    """
+    entries = _usable_index(spark, tables_dir)
+    qv = answering.usable_vectors(table(spark, tables_dir, "question_vectors"))
+    near = knn.nearest(qv, entries.select("doc_id", "embedding"), k=DEFAULT_K)
+    questions = table(spark, tables_dir, "questions")
+    prompt_rows = answering.prompts(questions, near, entries)
+    return answering.answers_with_model(questions, prompt_rows, make_client or models.extractive_client())
+
+
+def files_to_bronze_job(spark: SparkSession, folder: str, bronze: str) -> DataFrame:
+    """Land a folder of JSON-lines files as Bronze, read as a stream with a checkpoint."""
+    records = message_stream(spark, fmt="text", path=folder)
+    ingest.run_until_caught_up(ingest.start_bronze(records, bronze, trigger={"availableNow": True}, topic=None))
+    return read_table(spark, bronze, TRANSACTION)
