@@ -27,8 +27,19 @@ from lakeqa.streaming import ingest, totals
 from lakeqa.workspace import fresh_dir
 
 
+# Tables whose rows carry the heavy per-row work (JSON parsing, cleaning).
+VOLUME_TABLES = {"messages", "bronze_rows"}
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Scan ``<name>.parquet``; a volume table stored in fewer splits than the cluster
+    has cores (one large row group, say) is spread over all cores before parsing.
+    With many input splits, as at scale, this is a no-op and adds no shuffle."""
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if name in VOLUME_TABLES and df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def table_path(tables_dir: str, name: str) -> str:

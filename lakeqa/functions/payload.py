@@ -32,7 +32,8 @@ def _one_object(text: Column, schema: T.StructType) -> Column:
     """
     wrapped = F.concat(F.lit("["), text, F.lit(",{}]"))
     parsed = F.from_json(wrapped, T.ArrayType(schema), JSON_OPTIONS)
-    return F.when(F.size(parsed) == 2, parsed.getItem(0))
+    # Bind the parse to a lambda variable so the JSON is read once per row.
+    return F.transform(F.array(parsed), lambda p: F.when(F.size(p) == 2, p.getItem(0))).getItem(0)
 
 
 def is_one_object(text: Column) -> Column:
@@ -51,7 +52,11 @@ def parse_transaction_text(text: Column) -> Column:
 
 
 def transaction_fields(struct_col: Column) -> list[Column]:
-    """Flatten a parsed transaction struct into its six top-level columns."""
+    """Flatten a parsed transaction struct into its six top-level columns.
+
+    Pass a column that already holds the struct (projected in an earlier ``select``):
+    extracting fields from the parse expression itself would parse once per field.
+    """
     return [struct_col.getField(c).alias(c) for c in TRANSACTION_COLUMNS]
 
 

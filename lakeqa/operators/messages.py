@@ -7,7 +7,7 @@ the six parsed fields; the reports below keep the position so a record can be fo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeqa.functions.payload import (
@@ -16,9 +16,8 @@ from lakeqa.functions.payload import (
     is_one_object,
     parse_transaction,
     parse_transaction_text,
-    transaction_fields,
 )
-from lakeqa.schemas import TOPIC, TRANSACTION_COLUMNS
+from lakeqa.schemas import TOPIC, TRANSACTION, TRANSACTION_COLUMNS
 
 
 def on_topic(messages: DataFrame, topic: str = TOPIC) -> DataFrame:
@@ -40,7 +39,10 @@ def parse_payloads(messages: DataFrame, keep: tuple[str, ...] = (), topic: str |
     """
     source = on_topic(messages, topic) if topic is not None else messages
     parsed = parse_transaction(decode_text(F.col("value")))
-    return source.select(*keep, *transaction_fields(parsed))
+    # Flatten through a generator: filters on the fields (such as completeness) then stay
+    # above it instead of being pushed down with the parse copied into them.
+    whole = F.coalesce(parsed, F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in TRANSACTION.fields]))
+    return source.select(*keep, F.inline(F.array(whole)))
 
 
 def to_bronze(messages: DataFrame, topic: str | None = TOPIC) -> DataFrame:
@@ -58,21 +60,17 @@ def unparsed_messages(messages: DataFrame, topic: str = TOPIC) -> DataFrame:
 def type_mismatches(messages: DataFrame, topic: str = TOPIC) -> DataFrame:
     """``partition, offset, field`` for each key present with a value that parsing turns to null."""
     text = decode_text(F.col("value"))
-    typed = parse_transaction(text)
-    raw = parse_transaction_text(text)
-    checks = F.array(
-        *[
-            F.struct(F.lit(c).alias("field"), (raw.getField(c).isNotNull() & typed.getField(c).isNull()).alias("bad"))
-            for c in TRANSACTION_COLUMNS
+    pair = F.struct(parse_transaction(text).alias("typed"), parse_transaction_text(text).alias("raw"))
+
+    def mismatched(p: Column) -> Column:
+        checks = [
+            F.when(p["raw"][c].isNotNull() & p["typed"][c].isNull(), F.lit(c)) for c in TRANSACTION_COLUMNS
         ]
-    )
-    return (
-        on_topic(messages, topic)
-        .select("partition", "offset", F.filter(checks, lambda e: e["bad"]).alias("bad"))
-        .filter(F.size("bad") > 0)
-        .select("partition", "offset", F.explode("bad").alias("b"))
-        .select("partition", "offset", F.col("b.field").alias("field"))
-    )
+        return F.filter(F.array(*checks), lambda f: f.isNotNull())
+
+    # Both parses are bound once per row; the generator emits one row per bad field.
+    fields = F.transform(F.array(pair), mismatched).getItem(0)
+    return on_topic(messages, topic).select("partition", "offset", F.explode(fields).alias("field"))
 
 
 def repeated_payloads(messages: DataFrame, topic: str = TOPIC) -> DataFrame:
