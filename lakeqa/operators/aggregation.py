@@ -55,7 +55,7 @@ def timestamp_dates(bronze: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the aggregates above.
+# Equivalent SQL (DuckDB) for the aggregates above.
 CATEGORY_SPELLINGS_SQL = (
     "SELECT category, lower(category) AS silver_category, count(*) AS rows FROM bronze_rows"
     " WHERE category IS NOT NULL GROUP BY category"

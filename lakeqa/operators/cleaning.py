@@ -65,7 +65,7 @@ COMPLETE_SQL = (
     " AND quantity IS NOT NULL AND timestamp IS NOT NULL AND NOT isnan(price)"
 )
 
-# Reference SQL (DuckDB, tables as views under their names) for the operators above.
+# Equivalent SQL (DuckDB, tables as views under their names) for the operators above.
 DROP_INCOMPLETE_SQL = f"SELECT * FROM bronze_rows WHERE {COMPLETE_SQL}"
 
 SILVER_REJECTS_SQL = f"SELECT * FROM bronze_rows WHERE NOT ({COMPLETE_SQL})"

@@ -96,7 +96,7 @@ def publish_rows(bronze: DataFrame) -> DataFrame:
     return bronze.select(F.lit(None).cast("binary").alias("key"), encode_transaction().alias("value"))
 
 
-# Reference SQL (DuckDB) for the grouping report.
+# Equivalent SQL (DuckDB) for the grouping report.
 REPEATED_PAYLOADS_SQL = (
     "SELECT value, count(*) AS copies, min(timestamp) AS first_seen, max(timestamp) AS last_seen"
     " FROM messages WHERE topic = 'transactions' GROUP BY value HAVING count(*) >= 2"

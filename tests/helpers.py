@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB reference SQL or Python."""
+"""Comparison helpers: Spark results against equivalent DuckDB SQL or Python."""
 
 from __future__ import annotations
 

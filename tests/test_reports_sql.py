@@ -1,4 +1,4 @@
-"""Batch reports against their reference SQL in DuckDB, on the shared tables."""
+"""Batch reports against equivalent SQL in DuckDB, on the shared tables."""
 
 import pytest
 
@@ -21,6 +21,6 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_query_matches_reference_sql(spark, request, which, query, sql):
+def test_query_matches_equivalent_sql(spark, request, which, query, sql):
     tables = request.getfixturevalue(which)
     assert_matches_sql(query(spark, tables), tables, sql)

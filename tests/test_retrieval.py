@@ -1,6 +1,5 @@
 """Nearest-neighbour search against a NumPy brute force, and answering rules."""
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from lakeqa import entrypoints as ep
@@ -25,7 +24,7 @@ def brute_force(queries, entries, k):
     return out
 
 
-def test_fixture_neighbours_on_embeddings(spark, sf001):
+def test_known_neighbours_on_embeddings(spark, sf001):
     emb = spark.read.parquet(f"{sf001}/embeddings.parquet")
     entries = emb.select(F.col("vec_id").alias("doc_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     queries = emb.filter("vec_id < 5").select(F.col("vec_id").alias("question_id"), F.col("embedding").cast("array<double>").alias("embedding"))
