@@ -17,6 +17,8 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(conf)
         return conf.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
