@@ -22,8 +22,9 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Words remembered by a worker: about 200 MB.
-REMEMBERED = 1_000_000
+#: Words remembered by a worker, in about 80 MB, and words merged together.
+REMEMBERED = 300_000
+TOGETHER = 20_000
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space is split as in PIECES; everything else stays together up to the next space.
 CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
@@ -146,8 +147,9 @@ def encode_batch(texts: list[str | None], vocabulary: Vocabulary) -> list[bytes]
     if new:
         pieces = [PIECES.findall(c) for c in new]
         unseen = list({p for found in pieces for p in found if p not in known})
-        if unseen:
-            known.update(zip(unseen, merge_words([p.encode() for p in unseen], vocabulary)))
+        for at in range(0, len(unseen), TOGETHER):
+            part = unseen[at : at + TOGETHER]
+            known.update(zip(part, merge_words([p.encode() for p in part], vocabulary)))
         for chunk, found in zip(new, pieces):
             if len(found) > 1:
                 known[chunk] = b"".join(map(known.__getitem__, found))
@@ -189,8 +191,8 @@ class ByteBpe:
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
                 found: list[bytes] = []
-                for at in range(0, len(batch), 2000):
-                    found += encode_batch(batch.slice(at, 2000).to_pylist(), _loaded(content))
+                for at in range(0, len(batch), 1000):
+                    found += encode_batch(batch.slice(at, 1000).to_pylist(), _loaded(content))
                 yield pa.array(found, pa.binary())
 
         return run.asNondeterministic()(text)  # so that Spark never repeats the work where the ids are used twice

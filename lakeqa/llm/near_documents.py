@@ -39,6 +39,8 @@ COMMON_KEYS = 8
 #: A value held by more classes than this is common.
 COMMON = 64
 TILE_ROWS = 512
+#: Texts hashed at a time.
+BATCH = 200
 
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
@@ -46,8 +48,8 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, BATCH):
+                part = batch.slice(at, BATCH)
                 sets = shingle_sets(part.column(1), words)
                 keys = [s.sum(dtype=np.uint64).tobytes() + np.bitwise_xor.reduce(s * s).tobytes() for s in sets]
                 yield pa.RecordBatch.from_arrays(
@@ -82,8 +84,8 @@ def _shingles(docs: DataFrame, wanted: DataFrame, words: int, size: int | None =
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
+            for at in range(0, batch.num_rows, BATCH):
+                part = batch.slice(at, BATCH)
                 sets = [s[:size].tobytes() for s in shingle_sets(part.column(1), words)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
 

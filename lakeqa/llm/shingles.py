@@ -44,9 +44,10 @@ def mix(h: np.ndarray) -> np.ndarray:
 def word_hashes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a string array in order, and the index of each word's text."""
     text = text.cast(pa.large_string()).fill_null("")
-    text = pa.concat_arrays([text]) if text.offset == 0 else pa.array(text.to_pylist(), pa.large_string())
-    offsets = np.frombuffer(text.buffers()[1], np.int64)[: len(text) + 1]
-    if len(text) == 0 or offsets[-1] == offsets[0]:
+    if len(text) == 0:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
+    if offsets[-1] == offsets[0]:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     data = np.frombuffer(text.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     ends_of_text = offsets[1:] - offsets[0]
