@@ -18,6 +18,7 @@ from lakeqa import models
 from lakeqa.operators import aggregation, answering, approx, cleaning, history, knn, messages
 from lakeqa.plans import end_to_end, refresh, updates
 from lakeqa.schemas import DEFAULT_DIM, DEFAULT_K, GOLD, INDEX, MESSAGE, SILVER, TRANSACTION
+from lakeqa.sources import fs
 from lakeqa.sources.index import load_index, live_version, usable_entries
 from lakeqa.sources.messages import message_stream, publish
 from lakeqa.sources.tables import read_table
@@ -27,19 +28,8 @@ from lakeqa.streaming import ingest, totals
 from lakeqa.workspace import fresh_dir
 
 
-# Tables whose rows carry the heavy per-row work (JSON parsing, cleaning).
-VOLUME_TABLES = {"messages", "bronze_rows"}
-
-
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan ``<name>.parquet``; a volume table stored in fewer splits than the cluster
-    has cores (one large row group, say) is spread over all cores before parsing.
-    With many input splits, as at scale, this is a no-op and adds no shuffle."""
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if name in VOLUME_TABLES and df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -260,13 +250,16 @@ def answers_as_of_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_of(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
-    """A table file read as a file stream: the folder, filtered to that one file."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(tables_dir)
-    )
+    """A table read as a file stream, whether it is one file or a folder of part files.
+
+    A file source only takes folders or patterns, so the table's own name is given as a
+    pattern with one choice.
+    """
+    path = table_path(tables_dir, name)
+    if not fs.exists(spark, path):
+        raise FileNotFoundError(path)
+    folder, _, last = path.rpartition("/")
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/{{{last}}}")
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Accepted shape after trimming: a 4 to 7 digit year, then optionally -month, then
 # optionally -day; only after a day may the text go on, with 'T' or a space.
-DATE_PREFIX = r"^[0-9]{4,7}(-[0-9]{1,2}(-[0-9]{1,2}([T ].*)?)?)?$"
+DATE_PREFIX = r"(?s)^[0-9]{4,7}(-[0-9]{1,2}(-[0-9]{1,2}([T ].*)?)?)?\z"
 
 # Leading and trailing white space, Unicode-aware.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"

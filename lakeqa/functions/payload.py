@@ -7,6 +7,8 @@ field is converted on its own, so a value of the wrong type nulls only that fiel
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,7 @@ from lakeqa.schemas import TRANSACTION, TRANSACTION_AS_TEXT, TRANSACTION_COLUMNS
 
 # Options of the JSON reader: NaN and Infinity are numbers, single quotes are not JSON.
 JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+END = "__end"
 
 
 def decode_text(value: Column) -> Column:
@@ -22,23 +25,42 @@ def decode_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def _one_object(text: Column, schema: T.StructType) -> Column:
-    """Parse ``text`` as exactly one JSON object, or give null.
+def _if_one_object(text: Column, schema: T.StructType, give: Callable[[Column], Column]) -> Column:
+    """``give(struct)`` for a ``text`` that is exactly one JSON object, else null.
 
-    The text is wrapped as the first element of a two-element array ending in ``{}``.
-    The reader then has to consume the whole text as one value followed by a comma:
-    arrays, bare literals, several values, trailing junk and malformed or empty
-    text all fail, while a field that does not fit its type still only nulls itself.
+    The text is wrapped as the first element of a two-element array whose second element
+    holds a hash of the text. The reader only finds that hash there if it has consumed the
+    whole text as one value: arrays, bare literals, several values, trailing junk and
+    malformed or empty text all fail, and a text cannot close the array early with its own
+    hash. A field that does not fit its type still only nulls itself.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",{}]"))
-    parsed = F.from_json(wrapped, T.ArrayType(schema), JSON_OPTIONS)
+    end = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{END}":'), end.cast("string"), F.lit("}]"))
+    parsed = F.from_json(wrapped, T.ArrayType(T.StructType([*schema.fields, T.StructField(END, T.LongType())])), JSON_OPTIONS)
     # Bind the parse to a lambda variable so the JSON is read once per row.
-    return F.transform(F.array(parsed), lambda p: F.when(F.size(p) == 2, p.getItem(0))).getItem(0)
+    return F.transform(
+        F.array(parsed),
+        lambda p: F.when((F.size(p) == 2) & p.getItem(0).isNotNull() & (p.getItem(1).getField(END) == end), give(p.getItem(0))),
+    ).getItem(0)
+
+
+def _one_object(text: Column, schema: T.StructType) -> Column:
+    def fields(found: Column) -> Column:
+        return F.struct(*(_number_only(text, found, c).alias(c) if schema[c].dataType == T.DoubleType() else found.getField(c).alias(c) for c in schema.names))
+
+    return _if_one_object(text, schema, fields)
+
+
+def _number_only(text: Column, found: Column, name: str) -> Column:
+    """A double field, null where it was a string: the reader takes "NaN" and the like for numbers."""
+    value = found.getField(name)
+    special = F.isnan(value) | (F.abs(value) == float("inf"))
+    return F.when(~(special & text.rlike(rf'"{name}"\s*:\s*"')), value).otherwise(F.when(value.isNull(), value))
 
 
 def is_one_object(text: Column) -> Column:
     """True when ``text`` is a single well-formed JSON object."""
-    return _one_object(text, T.StructType([])).isNotNull()
+    return _if_one_object(text, T.StructType([]), lambda _: F.lit(True)).isNotNull()
 
 
 def parse_transaction(text: Column) -> Column:

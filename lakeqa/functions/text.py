@@ -2,86 +2,33 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 SENTENCE_PREFIX = "Total sales for category "
 SENTENCE_MIDDLE = " is "
 
-_DEC = "decimal(38,0)"
-_TWO_POW_32 = 4294967296
-_TWO_POW_60 = 1152921504606846976
-# Beyond this magnitude the integer part no longer fits the exact decimal path.
-_EXACT_LIMIT = 2.0**94
-
-
 def silver_category(category: Column) -> Column:
     """Unicode lower case of the category; no trimming or other normalisation."""
     return F.lower(category)
 
 
-def _d(value: int) -> Column:
-    return F.lit(value).cast(_DEC)
+@F.pandas_udf(StringType())
+def _two_decimals(x: pd.Series) -> pd.Series:
+    return x.map("{:.2f}".format)
 
 
 def fixed2(x: Column) -> Column:
     """A double with exactly two decimals, rounded half-even from its exact binary value.
 
-    This is what C and Python print for ``%.2f``: 2.675 gives 2.67 because the double
-    nearest 2.675 lies below it, and 0.125 gives 0.12. There are no grouping
-    separators, negative values (and negative zero) start with '-', and non-finite
-    values print as ``inf``, ``-inf`` and ``nan``.
-
-    The magnitude is split into an integer part and a fraction without rounding error.
-    The fraction times 2^60 is an exact integer, so the rounding decision and the
-    digits come from exact decimal arithmetic, all in JVM expressions.
+    2.675 gives 2.67 because the double nearest 2.675 lies below it, which the JVM's
+    formatters overlook. There are no grouping separators, and non-finite values print as
+    ``inf``, ``-inf`` and ``nan``. Totals have one row per category, so the trip through
+    Python is short.
     """
-    return (
-        F.when(x.isNull(), F.lit(None).cast("string"))
-        .when(F.isnan(x), F.lit("nan"))
-        .when(x == float("inf"), F.lit("inf"))
-        .when(x == float("-inf"), F.lit("-inf"))
-        .when(F.abs(x) < F.lit(_EXACT_LIMIT), _let(x, _exact_fixed2))
-        .otherwise(F.regexp_replace(F.format_number(x, 2), ",", ""))
-    )
-
-
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and bind it for ``body``."""
-    return F.transform(F.array(value), body).getItem(0)
-
-
-def _exact_fixed2(x: Column) -> Column:
-    p32 = F.lit(float(_TWO_POW_32))
-    big = _d(_TWO_POW_60)
-
-    def with_parts(hi: Column, rest: Column) -> Column:
-        return _let(F.floor(rest), lambda lo: with_fraction(hi, lo, rest - lo.cast("double")))
-
-    def with_fraction(hi: Column, lo: Column, frac: Column) -> Column:
-        hundredths = (frac * F.lit(float(_TWO_POW_60))).cast("bigint").cast(_DEC) * _d(100)
-        return _let(hundredths, lambda h: _let(F.floor(h / big), lambda q: rounded(hi, lo, h, q)))
-
-    def rounded(hi: Column, lo: Column, h: Column, q: Column) -> Column:
-        # The decimal quotient can round up onto the next integer; step back if it did.
-        n = F.when(q.cast(_DEC) * big > h, q - 1).otherwise(q).cast(_DEC)
-        return _let(n, lambda m: cents_text(hi, lo, m, (h - m * big) * _d(2)))
-
-    def cents_text(hi: Column, lo: Column, n: Column, twice_rest: Column) -> Column:
-        up = (twice_rest > big) | ((twice_rest == big) & (n % 2 == 1))
-        integer = hi.cast(_DEC) * _d(_TWO_POW_32) + lo.cast(_DEC)
-        cents = (integer * _d(100) + n + F.when(up, 1).otherwise(0).cast(_DEC)).cast(_DEC)
-        return _let(cents.cast("string"), digits)
-
-    def digits(raw: Column) -> Column:
-        text = F.when(F.length(raw) < 3, F.lpad(raw, 3, "0")).otherwise(raw)
-        return F.regexp_replace(text, r"(\d\d)$", ".$1")
-
-    magnitude = _let(
-        F.abs(x), lambda a: _let(F.floor(a / p32), lambda hi: _let(a - hi.cast("double") * p32, lambda r: with_parts(hi, r)))
-    )
-    negative = (x < 0) | ((x == 0) & x.cast("string").startswith("-"))
-    return F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), magnitude)
+    return F.when(x.isNotNull(), _two_decimals(x))
 
 
 def sales_sentence(category: Column, total_sales: Column) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeqa.operators.knn import nearest
+from lakeqa.workspace import shared_root
 
 
 def approx_nearest(
@@ -43,6 +44,8 @@ def approx_nearest(
     spark = entries.sparkSession
     n = entries.count()
     nlists = lists or max(1, int(round(math.sqrt(n))))
+    if nlists < 2:
+        return nearest(queries, entries, k, query_key=query_key, entry_key=entry_key, query_vec=query_vec, entry_vec=entry_vec, block_rows=block_rows)
     nprobes = min(nlists, probes or max(1, math.ceil(nlists * 3 / 4)))
     features = entries.select(entry_key, F.col(entry_vec).alias("__vec"), array_to_vector(entry_vec).alias("features"))
     model = KMeans(k=nlists, seed=seed, maxIter=30, featuresCol="features").fit(features)
@@ -62,7 +65,7 @@ def approx_nearest(
         entry_vec="__cvec",
     )
     routed = queries.select(query_key, query_vec).join(probed.select(query_key, "list_id"), query_key)
-    return nearest(
+    found = nearest(
         routed,
         filed,
         k=k,
@@ -73,3 +76,10 @@ def approx_nearest(
         group="list_id",
         block_rows=block_rows,
     )
+    shared_root(spark)
+    found = found.checkpoint()
+    # The lists that a query probes may hold fewer than k entries: those queries are searched in full.
+    complete = found.groupBy(query_key).count().where(F.col("count") >= min(k, n)).select(query_key)
+    short = queries.join(complete, query_key, "left_anti")
+    rest = nearest(short, entries, k, query_key=query_key, entry_key=entry_key, query_vec=query_vec, entry_vec=entry_vec, block_rows=block_rows)
+    return found.join(complete, query_key, "left_semi").unionByName(rest)

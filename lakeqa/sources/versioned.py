@@ -1,8 +1,8 @@
 """Tables replaced as a whole by committing a new version.
 
-A new version is written under ``<root>/_staging/`` and renamed to
-``<root>/v-<version>`` once complete; readers take the newest committed version, so a
-write that fails part-way never changes what readers see. Version names sort by
+A new version is written to ``<root>/v-<version>`` and then marked as committed with one
+small file. Readers take the newest marked version, so a write that fails part-way never
+changes what they see, on object stores too, where a folder cannot be renamed at once. Version names sort by
 creation time. Older versions stay for the caller to expire.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeqa.sources import fs
 
 VERSION_PREFIX = "v-"
+COMMITTED = "_COMMITTED"
 
 
 def _new_version() -> str:
@@ -26,22 +27,21 @@ def commit_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
     """Write ``df`` as the newest version of the table at ``root``; returns its path."""
     spark = df.sparkSession
     version = _new_version()
-    staging = f"{root}/_staging/{version}"
     final = f"{root}/{VERSION_PREFIX}{version}"
     try:
-        df.write.format(fmt).mode("errorifexists").save(staging)
+        df.write.format(fmt).mode("errorifexists").save(final)
     except Exception:
-        fs.remove_own(spark, staging)
+        fs.remove_own(spark, final)
         raise
-    if not fs.rename(spark, staging, final):
-        raise OSError(f"could not commit version {final}")
+    fs.touch(spark, f"{final}/{COMMITTED}")
     return final
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest committed version, or None when there is none."""
     versions = [d for d in fs.child_dirs(spark, root) if d.startswith(VERSION_PREFIX)]
-    return f"{root}/{max(versions)}" if versions else None
+    marked = (f"{root}/{v}" for v in sorted(versions, reverse=True) if fs.has_file(spark, f"{root}/{v}", COMMITTED))
+    return next(marked, None)
 
 
 def read_latest(spark: SparkSession, root: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
@@ -62,9 +62,13 @@ def upsert(changes: DataFrame, root: str, keys: list[str], fmt: str = "parquet")
     """
     spark = changes.sparkSession
     previous = read_latest(spark, root, changes.schema, fmt)
+    changes = changes.persist()  # both sides of the merge read it, and a micro-batch may hold a stateful stage
     if previous is None:
         merged = changes
     else:
         cond = [previous[k].eqNullSafe(changes[k]) for k in keys]
         merged = previous.join(changes.select(*keys), cond, "left_anti").unionByName(changes)
-    return commit_version(merged, root, fmt)
+    try:
+        return commit_version(merged, root, fmt)
+    finally:
+        changes.unpersist()

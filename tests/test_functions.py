@@ -40,8 +40,6 @@ def test_fixed2_matches_python_on_random_doubles(spark, bits):
     values += [round(v, 3) for v in values if math.isfinite(v) and abs(v) < 1e7]
     df = spark.createDataFrame([(v,) for v in values], "x double").select("x", fixed2(F.col("x")).alias("f"))
     for r in df.collect():
-        if math.isfinite(r.x) and abs(r.x) >= 2.0**94:
-            continue
         assert r.f == f"{r.x:.2f}", r.x
 
 
@@ -54,6 +52,7 @@ def test_event_date_rules(spark):
     cases = {
         "2026-03-05T10:00:00+02:00": "2026-03-05",
         "2026-03-05 junk": "2026-03-05",
+        "2026-03-05 a\nb": "2026-03-05",
         "2026-3-5": "2026-03-05",
         "2026": "2026-01-01",
         "2026-03": "2026-03-01",
@@ -171,3 +170,23 @@ def test_encode_then_parse_is_identity(spark, odd):
         return tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
 
     assert sorted(map(key, back.collect()), key=repr) == sorted(map(key, bronze.collect()), key=repr)
+
+
+def test_payload_is_one_object_with_a_numeric_price(spark):
+    from lakeqa.functions.payload import is_one_object, parse_transaction
+
+    cases = {
+        '{"user_id":"a","price":7.5}': (True, "7.5"),
+        '{"price":"NaN"}': (True, None),
+        '{"price": "Infinity"}': (True, None),
+        '{"price":"-INF"}': (True, None),
+        '{"price":NaN}': (True, "NaN"),
+        '{"user_id":"a"},{"user_id":"b"}] x': (False, None),
+        '{"user_id":"a"},{}': (False, None),
+        '[{"price":1}]': (False, None),
+        "null": (False, None),
+        "": (False, None),
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    rows = df.select("t", is_one_object(F.col("t")).alias("one"), parse_transaction(F.col("t")).alias("p")).collect()
+    assert {r.t: (r.one, None if r.p is None or r.p.price is None else str(r.p.price).replace("nan", "NaN")) for r in rows} == cases

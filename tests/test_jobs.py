@@ -151,3 +151,31 @@ def test_stream_bronze_equals_parsed_topic(spark, sf0001):
     streamed = sorted(map(repr, ep.stream_to_bronze(spark, sf0001).collect()))
     batch = sorted(map(repr, ep.parse_payload(spark, sf0001).drop("partition", "offset").collect()))
     assert streamed == batch
+
+
+def test_ordered_scan_keeps_large_ids_beside_nulls(spark):
+    from lakeqa.operators.scan import last_flagged
+
+    big = 2**60 + 1
+    df = spark.createDataFrame([(1, None, False), (2, big, True), (3, None, False), (4, big + 2, True), (5, None, False)], "t long, id long, ok boolean")
+    got = {r.t: r.live for r in last_flagged(df, ["t"], "ok", "id", "live", partitions=2).collect()}
+    assert got == {1: None, 2: big, 3: big, 4: big + 2, 5: big + 2}
+
+
+def test_stream_reads_a_folder_of_part_files(spark, sf0001, scratch):
+    from lakeqa import entrypoints as ep
+
+    messages = spark.read.parquet(f"{sf0001}/messages.parquet")
+    messages.repartition(3).write.parquet(f"{scratch}/messages.parquet")
+    assert ep.stream_to_bronze(spark, scratch).count() == messages.count()
+    with pytest.raises(FileNotFoundError):
+        ep.stream_of(spark, scratch, "questions", messages.schema)
+
+
+def test_approximate_search_fills_every_question_of_a_small_index(spark):
+    from lakeqa.operators.approx import approx_nearest
+
+    queries = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(5)], "question_id long, embedding array<double>")
+    for n, k in ((1, 4), (2, 4), (16, 14)):
+        entries = spark.createDataFrame([(f"e{i}", [float(i * i), float(i)]) for i in range(n)], "doc_id string, embedding array<double>")
+        assert approx_nearest(queries, entries, k).count() == 5 * min(k, n)
