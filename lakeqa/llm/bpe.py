@@ -22,8 +22,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Words remembered by a worker, in about 80 MB, and words merged together.
-REMEMBERED = 300_000
+#: Words remembered by a worker, in about 150 MB, and words merged together.
+REMEMBERED = 600_000
 TOGETHER = 20_000
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space is split as in PIECES; everything else stays together up to the next space.
@@ -113,13 +113,18 @@ def merge_words(words: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
             symbol[i], symbol[j] = new, -1
             h, k = before[i], after[j]
             after[i], before[k] = k, i
-            for place, neighbour in ((h, symbol[h] << 32 | new), (i, new << 32 | symbol[k])):
-                next_rank = rank_of.get(neighbour)
-                if next_rank is not None:
-                    if next_rank not in index:
-                        index[next_rank] = []
-                        heapq.heappush(heap, next_rank)
-                    index[next_rank].append(place)
+            following = rank_of.get(symbol[h] << 32 | new)
+            if following is not None:
+                if following not in index:
+                    index[following] = []
+                    heapq.heappush(heap, following)
+                index[following].append(h)
+            following = rank_of.get(new << 32 | symbol[k])
+            if following is not None:
+                if following not in index:
+                    index[following] = []
+                    heapq.heappush(heap, following)
+                index[following].append(i)
     result = np.array(symbol)
     result = result[result >= 0]
     breaks = np.flatnonzero(result == BREAK)
