@@ -81,7 +81,10 @@ def labelled_nodes(html: str) -> list[tuple[list[float], float]]:
 
 
 def fit_node_model(pages: DataFrame, sample_pages: int = 300, layouts: int = 4) -> GBTClassificationModel:
-    """Trees fitted on ``layouts`` layouts of each of ``sample_pages`` pages, chosen by a hash of the html."""
+    """Trees fitted on ``layouts`` layouts of each of ``sample_pages`` pages, chosen by a hash of the html.
+
+    Only the sample is bounded: it takes text from the first 20,000 characters of each page.
+    """
 
     def lay_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
