@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeqa.llm.bpe import ByteBpe
-from lakeqa.llm.language import accepted, language_samples, predict_language
+from lakeqa.llm.language import accepted, learn_languages, predict_language
 from lakeqa.llm.mixing import mix_sources
 from lakeqa.llm.near_documents import near_document_groups
 from lakeqa.llm.repeated_lines import drop_repeated_lines
@@ -23,8 +23,9 @@ from lakeqa.workspace import fresh_dir
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is recognised; the models learn from the labels of ``docs``."""
-    judged = docs.withColumn("found", predict_language(F.col("text"), language_samples(docs)))
-    return judged.where(accepted(F.col("text"), F.col("found"))).select(docs.columns)
+    samples, margins = learn_languages(docs)
+    judged = docs.withColumn("found", predict_language(F.col("text"), samples))
+    return judged.where(accepted(F.col("found"), margins)).select(docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
