@@ -29,8 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without the lines that an earlier document has; documents left with no text go."""
-    left = drop_repeated_lines(docs).where("n_dropped < n_lines")
+    """Texts without the lines that an earlier document has; documents left with only white space go."""
+    left = drop_repeated_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"(?U)\S"))
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
