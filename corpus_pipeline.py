@@ -41,8 +41,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, those of smaller sources partly twice, by their target weights."""
-    return mix_sources(docs).select(docs.columns)
+    """All documents, those of smaller sources partly twice, by their target weights and in mix order."""
+    # A block has one place; the hash lets a large one be sorted in several tasks.
+    return mix_sources(docs).orderBy("place", F.xxhash64("doc_id", "text")).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
