@@ -8,7 +8,7 @@ each source fills by going through its documents in passes. Documents lie in blo
 every pass takes the blocks in a new random order.
 
 Everything is DataFrame work. The plan has one row per source; documents only meet that
-row, so their texts are not shuffled while the plan is small enough to broadcast.
+row, so their texts are not shuffled while there are at most ``MAX_SOURCES`` sources.
 """
 
 from __future__ import annotations
@@ -16,11 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeqa.broadcasting import broadcast_if_small
 from lakeqa.llm.components import saved
 
 #: Halvings of the exponent's range that one pass over the sources decides.
 LEVELS = 5
 BLOCK_TOKENS = 1_000_000
+#: Up to this many sources the plan goes to the documents; beyond, documents go to the plan.
+MAX_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -113,7 +116,7 @@ def mix_sources(docs: DataFrame, max_repeats: float = 1.5, entropy: float | None
     plan = plan.withColumn("rest", F.greatest(F.lit(0.0), (F.col("passes") - F.col("full")) * F.col("total")))
     plan = saved(plan)
 
-    dealt = sized.join(plan, "name").withColumn("block", F.pmod("key", "blocks"))
+    dealt = sized.join(broadcast_if_small(plan, MAX_SOURCES), "name").withColumn("block", F.pmod("key", "blocks"))
     turn = F.xxhash64(F.lit(seed), "full", "name", "block")
     sizes = dealt.groupBy("name", "block", "full", "rest").agg(F.sum("words").alias("words")).withColumn("turn", turn)
     so_far = Window.partitionBy("name").orderBy("turn", "block")
@@ -127,13 +130,13 @@ def mix_sources(docs: DataFrame, max_repeats: float = 1.5, entropy: float | None
     in_block = Window.partitionBy("name").orderBy("key")
     cut = (
         dealt.select("name", "block", "key", "words")
-        .join(last_block, ["name", "block"])
+        .join(broadcast_if_small(saved(last_block), MAX_SOURCES), ["name", "block"])
         .withColumn("before", F.sum("words").over(in_block) - F.col("words"))
         .where(F.col("before") < F.col("left"))
         .groupBy("name", "turn")
         .agg(F.max("key").alias("last_key"))
     )
-    plan = plan.join(cut, "name", "left").withColumnRenamed("turn", "last_turn")
+    plan = broadcast_if_small(saved(plan.join(cut, "name", "left").withColumnRenamed("turn", "last_turn")), MAX_SOURCES)
 
     placed = packed.join(plan, "name").withColumn("block", F.pmod("key", "blocks"))
     partly = (turn < F.col("last_turn")) | (turn == F.col("last_turn")) & (F.col("key") <= F.col("last_key"))

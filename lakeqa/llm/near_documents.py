@@ -9,9 +9,9 @@ holds the k smallest hashes of a set, so two similar sets share most of their sk
    A value held by very many classes comes from a passage that is repeated everywhere.
    Classes look there only if such values make up over a third of their own: any others
    are found through the rest of their values.
-3. Each class is first compared with the smallest class of its lists, which already
-   joins up groups of copies, however large. Then only lists that still span several
-   components are compared in full, in bounded tiles.
+3. Lists are compared in bounded tiles. First each class keeps only its most similar
+   partner of a tile, which already joins up groups of copies, however large. Then only
+   lists that still span several components are compared again, for all their links.
 4. Pairs whose estimate from the union of both sketches is far below the threshold are
    left out; all others are confirmed on their whole sets.
 """
@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeqa.broadcasting import broadcast_if_small
 from lakeqa.llm.components import connected_components, saved
 from lakeqa.llm.shingles import shingle_sets
 from lakeqa.llm.tiles import map_groups, with_tiles
@@ -39,6 +40,8 @@ COMMON_KEYS = 8
 #: A value held by more classes than this is common.
 COMMON = 64
 TILE_ROWS = 512
+#: Partners of one document whose whole sets are checked together.
+PART_ROWS = 256
 #: Texts hashed at a time.
 BATCH = 200
 
@@ -80,39 +83,56 @@ def _least(size: int, threshold: int) -> float:
 
 
 def _shingles(docs: DataFrame, wanted: DataFrame, words: int, size: int | None = None) -> DataFrame:
-    """``id, shingles``: the whole sets, or the ``size`` smallest hashes, of the wanted ids."""
+    """The rows of ``wanted (id, ...)`` with ``shingles``: the whole sets of their texts, or the ``size`` smallest hashes."""
+    kept = [f for f in wanted.schema.fields if f.name != "id"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH):
                 part = batch.slice(at, BATCH)
-                sets = [s[:size].tobytes() for s in shingle_sets(part.column(1), words)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
+                sets = [s[:size].tobytes() for s in shingle_sets(part.column("text"), words)]
+                names = ["id", *(f.name for f in kept)]
+                yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), pa.array(sets, pa.binary())], [*names, "shingles"])
+
+    # Texts are read where they lie unless very many are wanted.
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(broadcast_if_small(wanted), "id")
+    schema = ", ".join(["id long", *(f"{f.name} {f.dataType.simpleString()}" for f in kept), "shingles binary"])
+    return texts.mapInArrow(scan, schema)
+
+
+def _check_part(threshold: int):
+    """Pairs of the document ``hub`` with the others of its part whose whole sets are similar enough."""
+
+    def work(part: pa.Table) -> pa.RecordBatch | None:
+        hub, ids = part["hub"][0].as_py(), part["id"].to_pylist()
+        sets = [np.frombuffer(x, np.uint64) for x in part["shingles"].to_pylist()]
+        linked = set()
+        for own in (s for i, s in zip(ids, sets) if i == hub):
+            for other, members in zip(ids, sets):
+                if other != hub and 100 * min(len(own), len(members)) >= threshold * max(len(own), len(members)):
+                    both = len(np.intersect1d(own, members, assume_unique=True))
+                    if 100 * both >= threshold * (len(own) + len(members) - both):
+                        linked.add(other)
+        if not linked:
+            return None
+        return pa.RecordBatch.from_arrays([pa.array([hub] * len(linked), pa.int64()), pa.array(sorted(linked), pa.int64())], ["a", "b"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi")
-    return texts.mapInArrow(scan, "id long, shingles binary")
+    return work
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, threshold: int) -> DataFrame:
-    """The pairs ``a, b`` with 100 * intersection >= threshold * union on their whole sets."""
+    """The pairs ``a, b`` with 100 * intersection >= threshold * union on their whole sets.
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for i in range(batch.num_rows):
-                x, y = (np.frombuffer(batch.column(k)[i].as_buffer(), np.uint64) for k in ("set_a", "set_b"))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= threshold * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id")
-    sets = saved(_shingles(docs, wanted, words))
-    return (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
-        .select("a", "b", "set_a", "set_b")
-        .mapInArrow(check, "a long, b long")
-    )
+    A document's set goes once to each partner that has more pairs than itself, in parts of
+    bounded size, so sets move once and a document with very many partners is checked in many tasks.
+    """
+    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).groupBy("id").agg(F.count("*").alias("n"))
+    sized = pairs.join(ends.toDF("a", "n_a"), "a").join(ends.toDF("b", "n_b"), "b")
+    first = (F.col("n_a") > F.col("n_b")) | (F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b"))
+    sized = sized.select(F.when(first, F.col("a")).otherwise(F.col("b")).alias("hub"), F.when(first, F.col("b")).otherwise(F.col("a")).alias("id"), F.greatest("n_a", "n_b").alias("n"))
+    sized = sized.withColumn("part", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / PART_ROWS)).cast("int")).drop("n")
+    members = saved(sized.union(sized.select("hub", F.col("hub").alias("id"), "part").distinct()))
+    return map_groups(_shingles(docs, members, words), ["hub", "part"], _check_part(threshold), "a long, b long")
 
 
 def _tile_pairs(threshold: int, best_only: bool):
@@ -191,21 +211,13 @@ def near_document_groups(docs: DataFrame, words: int = 5, threshold: int = 75) -
         .agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
     )
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            firsts = [np.frombuffer(x, np.int64)[:KEYS] for x in batch.column("sketch").to_pylist()]
-            sizes = np.array([len(x) for x in firsts], np.int64)
-            if len(sizes):
-                columns = [np.concatenate(firsts), np.repeat(batch.column("id").to_numpy(), sizes), np.repeat(sizes, sizes)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["value", "id", "n_keys"])
-
     entries = classes.select("id", "sketch").mapInArrow(_first_values, "value long, id long, place int, n_keys int")
     lists = entries.groupBy("value").agg(F.count("*").alias("size")).where("size > 1")
     shared = saved(entries.join(lists, "value"))
     common = shared.groupBy("id").agg((F.count_if(F.col("size") > COMMON) * 3 > F.first("n_keys")).alias("mostly_common"))
     shared = shared.join(common, "id").where((F.col("size") <= COMMON) | F.col("mostly_common") & (F.col("place") < COMMON_KEYS))
     shared = saved(shared.select("value", "id", (F.col("size") > COMMON).alias("common")))
-    wide = _shingles(docs, shared.where("common").select("id").distinct(), words, WIDE).select("id", F.lit(True).alias("common"), F.col("shingles").alias("sketch"))
+    wide = _shingles(docs, saved(shared.where("common").select("id").distinct()), words, WIDE).select("id", F.lit(True).alias("common"), F.col("shingles").alias("sketch"))
     sketches = classes.select("id", F.lit(False).alias("common"), "sketch").union(wide)
     sketches = saved(sketches.join(classes.select("id", "n_shingles"), "id"))
 
