@@ -13,7 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeqa.broadcasting import broadcast_if_small
 from lakeqa.llm.bpe import ByteBpe
+from lakeqa.llm.components import saved
 from lakeqa.llm.language import accepted, learn_languages, predict_language
 from lakeqa.llm.mixing import mix_sources
 from lakeqa.llm.near_documents import near_document_groups
@@ -24,8 +26,8 @@ from lakeqa.workspace import fresh_dir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is recognised; the models learn from the labels of ``docs``."""
     samples, margins = learn_languages(docs)
-    judged = docs.withColumn("found", predict_language(F.col("text"), samples))
-    return judged.where(accepted(F.col("found"), margins)).select(docs.columns)
+    judged = docs.select(F.struct(*docs.columns).alias("doc"), predict_language(F.col("text"), samples).alias("found"))
+    return judged.where(accepted(F.col("found"), margins)).select("doc.*")
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +38,8 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    gone = near_document_groups(docs).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    gone = saved(near_document_groups(docs).where("not kept").select("doc_id"))
+    return docs.join(broadcast_if_small(gone), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
