@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -128,11 +128,12 @@ def predict_language(text: Column, samples: dict[str, bytes]) -> Column:
         others = sizes[: sizes.index(best)] + sizes[sizes.index(best) + 1 :]
         return names[sizes.index(best)], max(0.0, 1 - best / min(others)), len(data)
 
-    @F.pandas_udf("lang string, score double, n_bytes long")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang string, score double, n_bytes long")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         models = compressors()
         for batch in batches:
-            yield pd.DataFrame([judge(t, models) for t in batch], columns=["lang", "score", "n_bytes"])
+            lang, score, n_bytes = zip(*(judge(t.as_py(), models) for t in batch)) if len(batch) else ((), (), ())
+            yield pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(n_bytes, pa.int64())], ["lang", "score", "n_bytes"])
 
     return predict(text)
 

@@ -40,6 +40,8 @@ COMMON_KEYS = 8
 #: A value held by more classes than this is common.
 COMMON = 64
 TILE_ROWS = 512
+#: Shared values that the members of a tile are compared by at a time.
+COLUMNS = 4096
 #: Partners of one document whose whole sets are checked together.
 PART_ROWS = 256
 #: Texts hashed at a time.
@@ -135,6 +137,23 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, threshold: int) ->
     return map_groups(_shingles(docs, members, words), ["hub", "part"], _check_part(threshold), "a long, b long")
 
 
+def _common_values(sketches: list[np.ndarray]) -> np.ndarray:
+    """How many values each pair of sketches has in common, some values at a time."""
+    _, value, held = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sketches)), [len(s) for s in sketches])
+    shared = held[value] > 1
+    column, owner = (np.cumsum(held > 1) - 1)[value[shared]], owner[shared]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    overlap = np.zeros((len(sketches), len(sketches)), np.float32)
+    for first in range(0, int((held > 1).sum()), COLUMNS):
+        a, b = np.searchsorted(column, (first, first + COLUMNS))
+        has = np.zeros((len(sketches), COLUMNS), np.float32)
+        has[owner[a:b], column[a:b] - first] = 1
+        overlap += has @ has.T
+    return overlap
+
+
 def _tile_pairs(threshold: int, best_only: bool):
     """Pairs of one tile in different components that can be similar enough.
 
@@ -148,11 +167,7 @@ def _tile_pairs(threshold: int, best_only: bool):
             return None
         sketches = [np.frombuffer(x, np.uint64) for x in tile["sketch"].to_pylist()]
         kept = np.array([len(s) for s in sketches])
-        _, column, held = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
-        shared = held[column] > 1
-        has = np.zeros((len(ids), int((held > 1).sum())), np.float32)
-        has[np.repeat(np.arange(len(ids)), kept)[shared], (np.cumsum(held > 1) - 1)[column[shared]]] = 1
-        overlap = has @ has.T
+        overlap = _common_values(sketches)
         union = kept[:, None] + kept[None, :] - overlap
         width = WIDE if tile["common"][0].as_py() else SKETCH
         whole = kept == size

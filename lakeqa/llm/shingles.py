@@ -20,6 +20,8 @@ _BYTE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE[65:91] = _BYTE[97:123]
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+#: Bytes hashed at a time.
+WINDOW = 1 << 20
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -51,21 +53,44 @@ def word_hashes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     data = np.frombuffer(text.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     ends_of_text = offsets[1:] - offsets[0]
+    hashes, begins = [], []
+    at = 0
+    while at < len(data):
+        stop = _window_end(data, ends_of_text, at)
+        found, begin = _hash_window(data[at:stop], ends_of_text[(ends_of_text > at) & (ends_of_text < stop)] - at)
+        hashes.append(found)
+        begins.append(begin + at)
+        at = stop
+    return np.concatenate(hashes), np.searchsorted(ends_of_text, np.concatenate(begins), side="right")
+
+
+def _window_end(data: np.ndarray, ends_of_text: np.ndarray, at: int) -> int:
+    """Where to stop after about WINDOW bytes without cutting a word: the end of a text or a space."""
+    size = WINDOW
+    while at + size < len(data):
+        spaces = np.flatnonzero(_SPACE[data[at : at + size]])
+        last = np.searchsorted(ends_of_text, at + size, side="right")
+        stop = max(at + int(spaces[-1]) + 1 if len(spaces) else at, int(ends_of_text[last - 1]) if last else at)
+        if stop > at:
+            return stop
+        size *= 2  # a word longer than the window
+    return len(data)
+
+
+def _hash_window(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and starts of the words of ``data``, in which new texts start at ``breaks``."""
     inside = ~_SPACE[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
-    firsts = ends_of_text[:-1]
-    firsts = firsts[firsts < len(data)]
-    starts[firsts] = inside[firsts]
+    starts[breaks] = inside[breaks]
     last = inside.copy()
     last[:-1] &= ~inside[1:]
-    lasts = firsts[firsts > 0] - 1
-    last[lasts] = inside[lasts]
+    last[breaks - 1] = inside[breaks - 1]
     begin, end = np.flatnonzero(starts), np.flatnonzero(last)
     power, inverse = _powers_to(len(data))
     sums = np.cumsum(_BYTE[data] * power[: len(data)], dtype=np.uint64)
     before = np.where(begin > 0, sums[begin - 1], np.uint64(0))
-    return mix((sums[end] - before) * inverse[begin]), np.searchsorted(ends_of_text, begin, side="right")
+    return mix((sums[end] - before) * inverse[begin]), begin
 
 
 def shingle_sets(text: pa.Array, size: int = 5) -> list[np.ndarray]:
