@@ -22,8 +22,9 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Words remembered by a worker, in about 150 MB, and words merged together.
-REMEMBERED = 600_000
+#: Words remembered by a worker, each of at most LONG characters: at most about 80 MB. And words merged together.
+REMEMBERED = 250_000
+LONG = 40
 TOGETHER = 20_000
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space is split as in PIECES; everything else stays together up to the next space.
@@ -145,7 +146,9 @@ def encode_batch(texts: list[str | None], vocabulary: Vocabulary) -> list[bytes]
         chunked.append(chunks)
     known = vocabulary.words
     if len(known) > REMEMBERED:
-        known.clear()
+        # The words met first are the frequent ones.
+        for word in list(known)[REMEMBERED // 2 :]:
+            del known[word]
     if not known:
         known.update({s: np.array([i], "<u4").tobytes() for s, i in vocabulary.specials.items()})
     new = list({c for chunks in chunked for c in chunks if c not in known})
@@ -158,7 +161,13 @@ def encode_batch(texts: list[str | None], vocabulary: Vocabulary) -> list[bytes]
         for chunk, found in zip(new, pieces):
             if len(found) > 1:
                 known[chunk] = b"".join(map(known.__getitem__, found))
-    return [b"".join(map(known.__getitem__, chunks)) for chunks in chunked]
+        long = [w for w in {*new, *unseen} if len(w) > LONG and w not in vocabulary.specials]
+    else:
+        long = []
+    ids = [b"".join(map(known.__getitem__, chunks)) for chunks in chunked]
+    for word in long:
+        del known[word]
+    return ids
 
 
 def decode_one(ids: bytes | None, vocabulary: Vocabulary) -> str | None:
@@ -196,8 +205,8 @@ class ByteBpe:
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
                 found: list[bytes] = []
-                for at in range(0, len(batch), 1000):
-                    found += encode_batch(batch.slice(at, 1000).to_pylist(), _loaded(content))
+                for at in range(0, len(batch), 250):
+                    found += encode_batch(batch.slice(at, 250).to_pylist(), _loaded(content))
                 yield pa.array(found, pa.binary())
 
         return run.asNondeterministic()(text)  # so that Spark never repeats the work where the ids are used twice
