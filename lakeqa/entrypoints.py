@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeqa.functions.embedding import HashingEmbedder, nonzero_weights
 from lakeqa.functions.text import sales_sentence
@@ -19,7 +20,7 @@ from lakeqa.operators import aggregation, answering, approx, cleaning, history,
 from lakeqa.plans import end_to_end, refresh, updates
 from lakeqa.schemas import DEFAULT_DIM, DEFAULT_K, GOLD, INDEX, MESSAGE, SILVER, TRANSACTION
 from lakeqa.sources import fs
-from lakeqa.sources.index import load_index, live_version, usable_entries
+from lakeqa.sources.index import live_version, load_index, save_index, usable_entries
 from lakeqa.sources.messages import message_stream, publish
 from lakeqa.sources.tables import read_table
 from lakeqa.sources.versioned import read_latest
@@ -59,10 +60,10 @@ def drop_incomplete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the Silver rebuild and return the rejected rows it wrote beside Silver."""
+    """Run the Silver rebuild and return the rejected rows it wrote with Silver."""
     paths = lake_on_bronze(spark, tables_dir, "silver-rejects")
     refresh.bronze_to_silver(spark, paths)
-    return read_table(spark, paths.silver_rejects)
+    return refresh.read_silver_rejects(spark, paths)
 
 
 def normalize_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +133,7 @@ def message_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = lake_on_bronze(spark, tables_dir, "silver")
     refresh.bronze_to_silver(spark, paths)
-    return read_table(spark, paths.silver, SILVER)
+    return refresh.read_silver(spark, paths)
 
 
 def silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,9 +213,10 @@ def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def answer_from_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Offline answers against the index the refresh builds from Bronze (computed in one plan)."""
+    """Offline answers against the index that is built from Bronze, read once, and saved for the search."""
     gold = aggregation.category_totals(cleaning.to_silver(table(spark, tables_dir, "bronze_rows")))
-    entries = refresh.index_rows(gold)
+    index = save_index(refresh.index_rows(gold), fresh_dir(spark, "answer-index"))
+    entries = read_table(spark, index, INDEX)
     return answering.answer_from_texts(table(spark, tables_dir, "questions"), entries, HashingEmbedder())
 
 
@@ -280,23 +282,25 @@ def stream_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, silver, SILVER)
 
 
-def _totals(spark: SparkSession, tables_dir: str, start, name: str) -> DataFrame:
+def _totals(spark: SparkSession, tables_dir: str, start, name: str, schema: str | StructType) -> DataFrame:
+    """The table that a stream started by ``start`` keeps, empty with ``schema`` if no message came."""
     root = fresh_dir(spark, name)
     query = start(_records(spark, tables_dir), f"{root}/table", f"{root}/_checkpoints", trigger={"availableNow": True})
     ingest.run_until_caught_up(query)
-    return read_latest(spark, f"{root}/table")
+    found = read_latest(spark, f"{root}/table")
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def stream_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _totals(spark, tables_dir, totals.start_category_totals, "stream-totals")
+    return _totals(spark, tables_dir, totals.start_category_totals, "stream-totals", "category string, rows long, total_sales double")
 
 
 def stream_daily_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _totals(spark, tables_dir, totals.start_daily_category_sales, "stream-daily")
+    return _totals(spark, tables_dir, totals.start_daily_category_sales, "stream-daily", "date date, category string, rows long, total_sales double")
 
 
 def stream_index_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _totals(spark, tables_dir, totals.start_index_refresh, "stream-index").select("doc_id", "text", "embedding")
+    return _totals(spark, tables_dir, totals.start_index_refresh, "stream-index", INDEX).select("doc_id", "text", "embedding")
 
 
 def stream_answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,6 +333,13 @@ def approx_nearest_entries(spark: SparkSession, tables_dir: str, k: int = DEFAUL
     return approx.approx_nearest(qv, _usable_index(spark, tables_dir).select("doc_id", "embedding"), k=k)
 
 
+def approx_nearest_entries_large(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Approximate nearest entries in the saved index of a large marketplace."""
+    qv = answering.usable_vectors(table(spark, tables_dir, "question_vectors"))
+    entries = answering.usable_vectors(table(spark, tables_dir, "market_index"), key="entry_id")
+    return approx.approx_nearest(qv, entries, k=k, entry_key="entry_id")
+
+
 def embed_with_model(spark: SparkSession, tables_dir: str, make_client=None, dim: int = DEFAULT_DIM) -> DataFrame:
     """``kind, item_id, position, embedding`` for every question and every submitted index text.
 

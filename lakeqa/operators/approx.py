@@ -1,25 +1,33 @@
 """Approximate nearest entries for indexes too large for exact search (inverted lists).
 
-Entries are clustered with Spark ML's distributed k-means into ``lists`` coarse
-centroids and every entry is filed under its nearest centroid. A query probes the
-``probes`` lists whose centroids are nearest to it and is scored exactly against the
-entries filed there, using the same bounded cells as the exact search (one group per
-list, a crowded list split into several cells). Only the centroids, ``lists`` vectors,
-reach the driver. Returned distances are exact; only candidates can be missed.
+Spark ML's k-means fits coarse centroids on a bounded sample of the entries, and every entry
+is filed under its nearest one. A query looks only into the lists whose centroids are nearest to
+it. For a bounded number of queries the index is read once where it lies and each entry meets
+just the queries that look into its list: rough distances first, exact ones for the few best.
+More queries are joined with the entries by list, in the same bounded cells as in the exact
+search. Only the centroids reach the driver. Returned distances are exact; only candidates can
+be missed.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeqa.operators.knn import nearest
+from lakeqa.operators.knn import SCAN_QUERIES, few_queries, nearest
+from lakeqa.operators.scan_search import CoarseLists, matrix, scan_nearest
 from lakeqa.workspace import shared_root
 
+#: Entries that centroids are fitted on, at most about.
+SAMPLE_ROWS = 20_000
+#: Fewer lists than this are probed for the most part.
+SMALL = 50
+
 
 def approx_nearest(
     queries: DataFrame,
@@ -34,30 +42,50 @@ def approx_nearest(
     entry_vec: str = "embedding",
     seed: int = 17,
     block_rows: int = 2048,
+    scan_queries: int = SCAN_QUERIES,
 ) -> DataFrame:
     """``query_key, rank, entry_key, distance`` for the approximate k nearest entries.
 
-    ``lists`` defaults to the square root of the entry count and ``probes`` to three
-    quarters of the lists, which keeps recall above 95% even for weakly clustered
-    vectors; fewer probes trade recall for speed.
+    ``lists`` defaults to the square root of the entry count. ``probes`` defaults to a quarter
+    of the lists, and to three quarters of fewer than ``SMALL`` lists, where vectors are too
+    scattered for less; both keep recall above 95%. Fewer probes trade recall for speed.
     """
-    spark = entries.sparkSession
     n = entries.count()
     nlists = lists or max(1, int(round(math.sqrt(n))))
     if nlists < 2:
         return nearest(queries, entries, k, query_key=query_key, entry_key=entry_key, query_vec=query_vec, entry_vec=entry_vec, block_rows=block_rows)
-    nprobes = min(nlists, probes or max(1, math.ceil(nlists * 3 / 4)))
-    features = entries.select(entry_key, F.col(entry_vec).alias("__vec"), array_to_vector(entry_vec).alias("features"))
-    model = KMeans(k=nlists, seed=seed, maxIter=30, featuresCol="features").fit(features)
-    centroids = spark.createDataFrame(
-        [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "list_id int, embedding array<double>"
-    )
+    nprobes = min(nlists, probes or max(1, math.ceil(nlists * (0.75 if nlists < SMALL else 0.25))))
+    features = entries.select(entry_key, F.col(entry_vec).alias("__vec"), array_to_vector(F.col(entry_vec).cast("array<double>")).alias("features"))
+    sample = features.select("features").sample(min(1.0, SAMPLE_ROWS / n), seed=seed).cache()
+    try:
+        model = KMeans(k=nlists, seed=seed, maxIter=10, featuresCol="features").fit(sample)
+    finally:
+        sample.unpersist()
+    centres = np.array(model.clusterCenters())
+    asked = few_queries(queries, query_key, query_vec, scan_queries)
+    if asked is None:
+        found = _by_list(queries, entries, features, model, centres, k, nprobes, query_key, entry_key, query_vec, entry_vec, block_rows)
+    else:
+        lists_of = CoarseLists.probing(centres, matrix(asked.column(1)), nprobes)
+        found = scan_nearest(asked, entries, k, query_key=query_key, entry_key=entry_key, entry_vec=entry_vec, lists=lists_of)
+    shared_root(entries.sparkSession)
+    found = found.checkpoint()
+    # The lists that a query probes may hold fewer than k entries: those queries are searched in full.
+    complete = found.groupBy(query_key).count().where(F.col("count") >= min(k, n)).select(query_key)
+    short = queries.join(complete, query_key, "left_anti")
+    rest = nearest(short, entries, k, query_key=query_key, entry_key=entry_key, query_vec=query_vec, entry_vec=entry_vec, block_rows=block_rows)
+    return found.join(complete, query_key, "left_semi").unionByName(rest)
+
+
+def _by_list(queries, entries, features, model, centres, k, nprobes, query_key, entry_key, query_vec, entry_vec, block_rows) -> DataFrame:
+    """Queries joined with the entries of every list that they look into."""
+    centroids = entries.sparkSession.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centres)], "list_id int, __cvec array<double>")
     filed = model.transform(features).select(
         entry_key, F.col("__vec").alias(entry_vec), F.col("prediction").cast("int").alias("list_id")
     )
     probed = nearest(
         queries.select(query_key, query_vec),
-        centroids.withColumnRenamed("embedding", "__cvec"),
+        centroids,
         k=nprobes,
         query_key=query_key,
         entry_key="list_id",
@@ -65,7 +93,7 @@ def approx_nearest(
         entry_vec="__cvec",
     )
     routed = queries.select(query_key, query_vec).join(probed.select(query_key, "list_id"), query_key)
-    found = nearest(
+    return nearest(
         routed,
         filed,
         k=k,
@@ -76,10 +104,3 @@ def approx_nearest(
         group="list_id",
         block_rows=block_rows,
     )
-    shared_root(spark)
-    found = found.checkpoint()
-    # The lists that a query probes may hold fewer than k entries: those queries are searched in full.
-    complete = found.groupBy(query_key).count().where(F.col("count") >= min(k, n)).select(query_key)
-    short = queries.join(complete, query_key, "left_anti")
-    rest = nearest(short, entries, k, query_key=query_key, entry_key=entry_key, query_vec=query_vec, entry_vec=entry_vec, block_rows=block_rows)
-    return found.join(complete, query_key, "left_semi").unionByName(rest)

@@ -35,9 +35,31 @@ def silver_rejects(bronze: DataFrame) -> DataFrame:
     return bronze.filter(~is_complete())
 
 
-def to_silver(bronze: DataFrame) -> DataFrame:
-    """Complete rows with the category lower-cased (not trimmed) and the event date added."""
+def silver_with_rejects(bronze: DataFrame) -> DataFrame:
+    """Every Bronze row with ``date`` and ``rejected``: complete rows as in Silver, the others unchanged.
+
+    Both tables come out of one scan this way.
+    """
+    rejected = ~is_complete()
+    return bronze.select(
+        "user_id",
+        "product_id",
+        F.when(rejected, F.col("category")).otherwise(silver_category(F.col("category"))).alias("category"),
+        "price",
+        "quantity",
+        "timestamp",
+        F.when(~rejected, event_date(F.col("timestamp"))).alias("date"),
+        rejected.alias("rejected"),
+    )
+
+
+def to_silver(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Complete rows with the category lower-cased (not trimmed) and the event date added.
+
+    ``keep`` names other columns of ``bronze`` to carry along, such as a time of arrival.
+    """
     return drop_incomplete(bronze).select(
+        *keep,
         "user_id",
         "product_id",
         silver_category(F.col("category")).alias("category"),

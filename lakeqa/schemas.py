@@ -30,6 +30,9 @@ TRANSACTION_AS_TEXT = T.StructType([T.StructField(c, T.StringType(), True) for c
 
 SILVER = T.StructType(TRANSACTION.fields + [T.StructField("date", T.DateType(), True)])
 
+# As stored: Silver and the rows it rejects are two parts of one table.
+SILVER_STORED = T.StructType(SILVER.fields + [T.StructField("rejected", T.BooleanType(), True)])
+
 GOLD = T.StructType(
     [
         T.StructField("category", T.StringType(), True),

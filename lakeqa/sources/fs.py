@@ -33,17 +33,10 @@ def has_file(spark: SparkSession, path: str, name: str) -> bool:
     return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, name)))
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """Whether a file lies directly in ``path``, or it is a file itself."""
     fs, p = _fs(spark, path)
-    fs.mkdirs(p)
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Move ``src`` to ``dst`` (a single rename, atomic on HDFS and local disk)."""
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    fs.mkdirs(d.getParent())
-    return bool(fs.rename(s, d))
+    return any(s.isFile() for s in fs.listStatus(p))
 
 
 def touch(spark: SparkSession, path: str) -> None:

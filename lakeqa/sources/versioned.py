@@ -3,7 +3,8 @@
 A new version is written to ``<root>/v-<version>`` and then marked as committed with one
 small file. Readers take the newest marked version, so a write that fails part-way never
 changes what they see, on object stores too, where a folder cannot be renamed at once. Version names sort by
-creation time. Older versions stay for the caller to expire.
+creation time. ``expire`` deletes older versions made in the same run and names the others, which
+are the caller's to delete.
 """
 
 from __future__ import annotations
@@ -23,20 +24,42 @@ def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def commit_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
+#: Versions that this process has committed; nothing else is ever deleted.
+_made: set[str] = set()
+
+
+def commit_version(df: DataFrame, root: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the newest version of the table at ``root``; returns its path."""
     spark = df.sparkSession
     version = _new_version()
     final = f"{root}/{VERSION_PREFIX}{version}"
     try:
-        df.write.format(fmt).mode("errorifexists").save(final)
+        df.write.format(fmt).mode("errorifexists").partitionBy(*partition_by or []).save(final)
     except Exception:
         fs.remove_own(spark, final)
         raise
     fs.touch(spark, f"{final}/{COMMITTED}")
+    _made.add(final)
     return final
 
 
+def expire(spark: SparkSession, root: str, keep: int = 2) -> list[str]:
+    """Delete all but the newest ``keep`` committed versions, as far as this run made them.
+
+    Readers of a deleted version fail, so keep the one before the newest while any may be
+    reading it. Returns the older versions of other runs, which are left alone.
+    """
+    committed = [f"{root}/{v}" for v in fs.child_dirs(spark, root) if v.startswith(VERSION_PREFIX) and fs.has_file(spark, f"{root}/{v}", COMMITTED)]
+    left = []
+    for path in committed[: max(0, len(committed) - keep)]:
+        if path in _made:
+            fs.remove_own(spark, path)
+            _made.discard(path)
+        else:
+            left.append(path)
+    return left
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest committed version, or None when there is none."""
     versions = [d for d in fs.child_dirs(spark, root) if d.startswith(VERSION_PREFIX)]
@@ -69,6 +92,8 @@ def upsert(changes: DataFrame, root: str, keys: list[str], fmt: str = "parquet")
         cond = [previous[k].eqNullSafe(changes[k]) for k in keys]
         merged = previous.join(changes.select(*keys), cond, "left_anti").unionByName(changes)
     try:
-        return commit_version(merged, root, fmt)
+        path = commit_version(merged, root, fmt)
     finally:
         changes.unpersist()
+    expire(spark, root)
+    return path

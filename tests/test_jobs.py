@@ -9,9 +9,9 @@ from lakeqa import entrypoints as ep
 from lakeqa.models import ModelEmbedder
 from lakeqa.operators import history
 from lakeqa.plans import refresh, updates
-from lakeqa.schemas import GOLD, SILVER
+from lakeqa.schemas import GOLD
 from lakeqa.sources.index import IndexNotFoundError, load_index, save_index
-from lakeqa.sources.tables import read_table
+from lakeqa.sources.tables import current_path, read_table
 from tests.helpers import assert_matches_sql
 
 EVENTS_TO_TRANSACTIONS = """
@@ -37,7 +37,7 @@ def test_minimum_slice_totals_from_events(spark, sf001, scratch):
     expected = {"books": 282677.24, "clothing": 285776.29, "electronics": 292188.93, "home": 299375.11, "sports": 280248.23}
     assert {c: round(r.total_sales, 2) for c, r in result.items()} == expected
     assert result["books"].text == "Total sales for category books is 282677.24"
-    silver = read_table(spark, paths.silver, SILVER)
+    silver = refresh.read_silver(spark, paths)
     assert silver.count() == 9600 and silver.filter("date IS NULL").count() == 200
     assert silver.select("date").distinct().count() == 31
 
@@ -54,11 +54,11 @@ def test_refresh_is_idempotent_and_overwrite_is_total(spark, sf001, scratch):
     first = sorted(map(tuple, refresh.full_refresh(spark, paths).collect()))
     second = sorted(map(tuple, refresh.full_refresh(spark, paths).collect()))
     assert first == second
-    silver = read_table(spark, paths.silver, SILVER)
+    silver = refresh.read_silver(spark, paths)
     assert silver.filter(F.col("date") == F.lit("1999-01-01").cast("date")).count() == 0
     assert read_table(spark, paths.gold, GOLD).filter("category = 'old'").count() == 0
-    assert os.path.isdir(f"{paths.silver}/date=__HIVE_DEFAULT_PARTITION__")
-    rejects = read_table(spark, paths.silver_rejects)
+    assert os.path.isdir(f"{current_path(spark, paths.silver)}/rejected=false/date=__HIVE_DEFAULT_PARTITION__")
+    rejects = refresh.read_silver_rejects(spark, paths)
     assert rejects.count() + silver.count() == spark.read.parquet(paths.bronze).count()
 
 
@@ -128,7 +128,7 @@ def test_stream_restart_and_new_file(spark, scratch):
     assert ep.files_to_bronze_job(spark, incoming, bronze).count() == 4
     paths = refresh.LakePaths(bronze=bronze, silver=f"{scratch}/silver", gold=f"{scratch}/gold", index=f"{scratch}/index")
     refresh.bronze_to_silver(spark, paths)
-    dates = {str(r.date) for r in read_table(spark, paths.silver, SILVER).select("date").distinct().collect()}
+    dates = {str(r.date) for r in refresh.read_silver(spark, paths).select("date").distinct().collect()}
     assert dates == {"2024-01-01", "2024-01-02", "None"}
 
 

@@ -28,7 +28,8 @@ def test_scans_prune_columns_and_push_filters(spark, sf001):
     assert "ReadSchema: struct<value:binary,topic:string,timestamp:timestamp>" in plan
 
 
-def test_nearest_search_has_no_cross_join(spark, sf001):
+def test_nearest_search_reads_the_index_where_it_lies(spark, sf001):
     plan = _plan(ep.nearest_entries(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "FlatMapCoGroupsInPandas" in plan
+    # One exchange, of the short lists that tasks found; the index is scanned below it.
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("MapInPandas") < plan.index("Scan parquet")

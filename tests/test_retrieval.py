@@ -1,5 +1,6 @@
 """Nearest-neighbour search against a NumPy brute force, and answering rules."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from lakeqa import entrypoints as ep
@@ -37,8 +38,8 @@ def test_blocked_cells_equal_brute_force(spark, sf001):
     qv = answering.usable_vectors(spark.read.parquet(f"{sf001}/question_vectors.parquet"))
     index = ep._usable_index(spark, sf001).select("doc_id", "embedding")
     expected = brute_force([(r[0], r[1]) for r in qv.collect()], [(r[0], r[1]) for r in index.collect()], 4)
-    for rows in (4096, 7, 1):
-        got = knn.nearest(qv, index, k=4, block_rows=rows).collect()
+    for rows, scanned in ((4096, 20_000), (4096, 0), (7, 0), (1, 0)):
+        got = knn.nearest(qv, index, k=4, block_rows=rows, scan_queries=scanned).collect()
         got_set = {(r.question_id, r.rank, r.doc_id) for r in got}
         assert got_set == {(q, rk, e) for q, rk, e, _ in expected}, rows
         dist = {(r.question_id, r.doc_id): r.distance for r in got}
@@ -76,6 +77,38 @@ def test_approx_recall(spark, sf001):
     assert len(exact_pairs & approx_pairs) >= 0.95 * len(exact_pairs)
 
 
+def test_scan_equals_brute_force_with_ties_and_repeats(spark):
+    # Made-up vectors on a coarse grid, in binary fractions, so that many distances are equal; some lie far out.
+    rng = np.random.default_rng(2)
+    grid = rng.integers(0, 3, (900, 5)) / 2
+    grid[:9] *= 1000
+    entries = [(f"e{i % 700:03}-{i}", v.tolist()) for i, v in enumerate(grid)]
+    asked = [(i, v.tolist()) for i, v in enumerate(grid[5:45] + 0.125)]
+    frame = spark.createDataFrame(entries, "doc_id string, embedding array<double>").repartition(5)
+    queries = spark.createDataFrame(asked, "question_id long, embedding array<double>")
+    for k in (1, 7, 1000):
+        got = knn.nearest(queries, frame, k=k)
+        assert sorted(tuple(r) for r in got.collect()) == sorted(brute_force(asked, entries, k))
+    assert knn.nearest(queries.limit(0), frame).count() == 0 and knn.nearest(queries, frame.limit(0)).count() == 0
+
+
+def test_large_index_recall_with_few_pairs(spark, sf001):
+    got = ep.approx_nearest_entries_large(spark, sf001).collect()
+    qv = answering.usable_vectors(spark.read.parquet(f"{sf001}/question_vectors.parquet")).collect()
+    index = answering.usable_vectors(spark.read.parquet(f"{sf001}/market_index.parquet"), key="entry_id").collect()
+    vectors, ids = np.array([r.embedding for r in index]), {r.entry_id: i for i, r in enumerate(index)}
+    found = {}
+    for r in got:
+        found.setdefault(r.question_id, []).append((r.rank, r.distance, ids[r.entry_id]))
+    hits = 0
+    for q in qv:
+        exact = ((vectors - np.array(q.embedding)) ** 2).sum(axis=1)
+        rows = sorted(found[q.question_id])
+        assert len({e for *_, e in rows}) == 4 and all(abs(exact[e] - d) < 1e-9 for _, d, e in rows)
+        hits += sum(d <= np.sort(exact)[3] + 1e-9 for _, d, _ in rows)
+    assert hits >= 0.95 * 4 * len(qv)
+
+
 def test_answer_statuses(spark, sf001):
     answers = {r.question_id: r for r in ep.answer_questions(spark, sf001).collect()}
     questions = spark.read.parquet(f"{sf001}/questions.parquet")
