@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from lakeqa.functions.embedding import HashingEmbedder, nonzero_weights
 from lakeqa.functions.text import sales_sentence
 from lakeqa import models
-from lakeqa.operators import aggregation, answering, approx, cleaning, history, knn, messages
+from lakeqa.operators import aggregation, answering, approx, arrivals, cleaning, history, knn, messages
 from lakeqa.plans import end_to_end, refresh, updates
 from lakeqa.schemas import DEFAULT_DIM, DEFAULT_K, GOLD, INDEX, MESSAGE, SILVER, TRANSACTION
 from lakeqa.sources import fs
@@ -82,6 +82,10 @@ def daily_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregation.daily_category_sales(cleaning.to_silver(table(spark, tables_dir, "bronze_rows")))
 
 
+def best_sellers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return aggregation.best_sellers(cleaning.to_silver(table(spark, tables_dir, "bronze_rows")), k)
+
+
 # Message reports
 
 
@@ -115,6 +119,14 @@ def message_category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregation.category_rows_and_totals(cleaning.to_silver(bronze))
 
 
+def refresh_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return arrivals.refresh_history(table(spark, tables_dir, "messages"))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return arrivals.late_arrivals(table(spark, tables_dir, "messages"))
+
+
 def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish Bronze as text-line messages (no broker here) and return them as sent."""
     out = fresh_dir(spark, "published")

@@ -45,17 +45,40 @@ def _if_one_object(text: Column, schema: T.StructType, give: Callable[[Column],
 
 
 def _one_object(text: Column, schema: T.StructType) -> Column:
-    def fields(found: Column) -> Column:
-        return F.struct(*(_number_only(text, found, c).alias(c) if schema[c].dataType == T.DoubleType() else found.getField(c).alias(c) for c in schema.names))
+    def field(found: Column, name: str) -> Column:
+        value = found.getField(name)
+        if schema[name].dataType == T.DoubleType():
+            value = _number_only(text, value, name)
+        elif schema[name].dataType == T.StringType():
+            value = _as_written(text, value, name)
+        return value.alias(name)
 
-    return _if_one_object(text, schema, fields)
+    return _if_one_object(text, schema, lambda found: F.struct(*(field(found, c) for c in schema.names)))
 
 
-def _number_only(text: Column, found: Column, name: str) -> Column:
+STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+
+def _nested(levels: int) -> str:
+    """What may stand between two brackets, with up to ``levels`` more levels of brackets in it."""
+    inner = rf"|[{{\[]{_nested(levels - 1)}[}}\]]" if levels else ""
+    return rf'(?:[^"{{}}\[\]]++|{STRING}{inner})*+'
+
+
+#: The start of an object up to one of its own members, not one of an object within; the last if a key repeats.
+BEFORE_MEMBER = rf'(?s)^\s*\{{\s*(?:{STRING}\s*:\s*(?:{STRING}|[{{\[]{_nested(3)}[}}\]]|[^"{{}}\[\],]++)\s*,\s*)*'
+
+
+def _number_only(text: Column, value: Column, name: str) -> Column:
     """A double field, null where it was a string: the reader takes "NaN" and the like for numbers."""
-    value = found.getField(name)
     special = F.isnan(value) | (F.abs(value) == float("inf"))
-    return F.when(~(special & text.rlike(rf'"{name}"\s*:\s*"')), value).otherwise(F.when(value.isNull(), value))
+    return F.when(~(special & text.rlike(rf'{BEFORE_MEMBER}"{name}"\s*:\s*"')), value).otherwise(F.when(value.isNull(), value))
+
+
+def _as_written(text: Column, value: Column, name: str) -> Column:
+    """A string field as it is, or the text of a number: the reader makes 7.10 to 7.1 and 1e2 to 100.0."""
+    number = F.regexp_extract(text, rf'{BEFORE_MEMBER}"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(value.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"), F.coalesce(F.nullif(number, F.lit("")), value)).otherwise(value)
 
 
 def is_one_object(text: Column) -> Column:

@@ -8,7 +8,7 @@ per task), so no salting is needed. Sums stay unrounded doubles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeqa.functions.dates import event_date
@@ -35,6 +35,20 @@ def daily_category_sales(silver: DataFrame) -> DataFrame:
     )
 
 
+def best_sellers(silver: DataFrame, k: int = 10) -> DataFrame:
+    """``category, rank, product_id, units, total_sales``: the k products of each category sold most.
+
+    Ties go to the smaller product_id. Each task first keeps the k best of every category
+    among its own products, so a category with most of the products is not sorted in one task.
+    """
+    sold = silver.groupBy("category", "product_id").agg(
+        F.sum(F.col("quantity").cast("long")).alias("units"), F.sum(revenue()).alias("total_sales")
+    )
+    order = Window.partitionBy("category").orderBy(F.desc("units"), "product_id")
+    ranked = sold.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("category", "rank", "product_id", "units", "total_sales")
+
+
 def category_spellings(bronze: DataFrame) -> DataFrame:
     """Each distinct raw category, its Silver form and its number of Bronze rows."""
     return (
@@ -75,3 +89,10 @@ DAILY_CATEGORY_SALES_SQL = (
     "SELECT date, category, count(*) AS rows, sum(price * CAST(quantity AS DOUBLE)) AS total_sales"
     f" FROM ({SILVER_SQL}) GROUP BY date, category"
 )
+
+BEST_SELLERS_SQL = (
+    "SELECT category, CAST(rank AS INTEGER) AS rank, product_id, CAST(units AS BIGINT) AS units, total_sales FROM ("
+    " SELECT *, row_number() OVER (PARTITION BY category ORDER BY units DESC, product_id) AS rank FROM ("
+    "  SELECT lower(category) AS category, product_id, sum(quantity) AS units, sum(price * CAST(quantity AS DOUBLE)) AS total_sales"
+    f"  FROM bronze_rows WHERE {COMPLETE_SQL} GROUP BY 1, 2)) WHERE rank <= 10"
+)

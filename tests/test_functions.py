@@ -190,3 +190,16 @@ def test_payload_is_one_object_with_a_numeric_price(spark):
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     rows = df.select("t", is_one_object(F.col("t")).alias("one"), parse_transaction(F.col("t")).alias("p")).collect()
     assert {r.t: (r.one, None if r.p is None or r.p.price is None else str(r.p.price).replace("nan", "NaN")) for r in rows} == cases
+
+
+def test_number_text_and_infinite_prices_of_own_members(spark):
+    # Made-up payloads: numbers where text belongs, and keys that also stand in nested objects and strings.
+    payloads = {
+        '{"user_id":7.10,"product_id":1e2,"category":-0.50E+3,"price":1,"quantity":1,"timestamp":7}': ("7.10", "1e2", "-0.50E+3", 1.0, "7"),
+        '{"x":{"user_id":9.90},"user_id":7.10,"category":"7.50","product_id":"a \\" \\"user_id\\":1.10","price":Infinity,"y":{"price":"a"}}': ("7.10", 'a " "user_id":1.10', "7.50", math.inf, None),
+        '{"price":"Infinity","x":{"price":1},"user_id":[1.0]}': ("[1.0]", None, None, None, None),
+        '{"y":[{"a":"}"},{"price":"a"}],"price":-Infinity,"user_id":1.0,"user_id":2.50}': ("2.50", None, None, -math.inf, None),
+    }
+    rows = spark.createDataFrame([(p,) for p in payloads], "text string").select("text", parse_transaction(F.col("text")).alias("t"))
+    got = {r.text: (r.t.user_id, r.t.product_id, r.t.category, r.t.price, r.t.timestamp) for r in rows.collect()}
+    assert got == payloads

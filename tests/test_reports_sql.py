@@ -15,6 +15,7 @@ CASES = [
     (ep.daily_category_sales, aggregation.DAILY_CATEGORY_SALES_SQL),
     (ep.silver_to_gold, aggregation.GOLD_SQL),
     (ep.bronze_to_silver, cleaning.SILVER_SQL),
+    (ep.best_sellers, aggregation.BEST_SELLERS_SQL),
     (ep.repeated_payloads, messages.REPEATED_PAYLOADS_SQL),
 ]
 
