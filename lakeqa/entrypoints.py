@@ -17,13 +17,13 @@ from lakeqa.functions.embedding import HashingEmbedder, nonzero_weights
 from lakeqa.functions.text import sales_sentence
 from lakeqa import models
 from lakeqa.operators import aggregation, answering, approx, arrivals, cleaning, history, knn, messages
-from lakeqa.plans import end_to_end, refresh, updates
+from lakeqa.plans import end_to_end, erasure, refresh, updates
 from lakeqa.schemas import DEFAULT_DIM, DEFAULT_K, GOLD, INDEX, MESSAGE, SILVER, TRANSACTION
 from lakeqa.sources import fs
 from lakeqa.sources.index import live_version, load_index, save_index, usable_entries
 from lakeqa.sources.messages import message_stream, publish
 from lakeqa.sources.tables import read_table
-from lakeqa.sources.versioned import read_latest
+from lakeqa.sources.versioned import note_written, read_latest
 from lakeqa.streaming import answers as stream_answers
 from lakeqa.streaming import ingest, totals
 from lakeqa.workspace import fresh_dir
@@ -167,6 +167,17 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.full_refresh(spark, lake_on_bronze(spark, tables_dir, "refresh"))
 
 
+def erase_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase the buyer with the most rows from a lake of its own, built from ``bronze_rows``."""
+    paths = lake(spark, "erasure")
+    bronze = table(spark, tables_dir, "bronze_rows")
+    bronze.write.parquet(paths.bronze)
+    note_written(paths.bronze)
+    refresh.full_refresh(spark, paths)
+    buyers = bronze.where("user_id is not null").groupBy("user_id").count()
+    return erasure.erase_users(spark, paths, buyers.orderBy(F.desc("count"), "user_id").limit(1))
+
+
 def gold_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     gold = aggregation.category_totals(cleaning.to_silver(table(spark, tables_dir, "bronze_rows")))
     return gold.select(

@@ -24,10 +24,19 @@ def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-#: Versions that this process has committed; nothing else is ever deleted.
+#: Versions and folders that this process has written; nothing else is ever deleted.
 _made: set[str] = set()
 
 
+def note_written(path: str) -> None:
+    """Remember a folder that this run has written, so that its outdated files may be deleted."""
+    _made.add(path)
+
+
+def made_here(path: str) -> bool:
+    return path in _made
+
+
 def commit_version(df: DataFrame, root: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the newest version of the table at ``root``; returns its path."""
     spark = df.sparkSession
