@@ -22,6 +22,7 @@ from lakeqa.schemas import DEFAULT_DIM, DEFAULT_K, GOLD, INDEX, MESSAGE, SILVER,
 from lakeqa.sources import fs
 from lakeqa.sources.index import live_version, load_index, save_index, usable_entries
 from lakeqa.sources.messages import message_stream, publish
+from lakeqa.sources.replay import Replay
 from lakeqa.sources.tables import read_table
 from lakeqa.sources.versioned import note_written, read_latest
 from lakeqa.streaming import answers as stream_answers
@@ -326,6 +327,34 @@ def stream_index_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _totals(spark, tables_dir, totals.start_index_refresh, "stream-index", INDEX).select("doc_id", "text", "embedding")
 
 
+#: Ends of the replayed steps: midnight UTC on 9, 16 and 23 March 2026.
+WEEKS = [1773014400, 1773619200, 1774224000]
+
+
+def stream_index_refresh_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the index current over the messages replayed in weeks, stopped half-way and restarted.
+
+    ``doc_id, text_at_stop, text, embedding``: each category's entry at the end, and its text
+    when the stream was stopped.
+    """
+    root = fresh_dir(spark, "index-restart")
+    replay = Replay(table(spark, tables_dir, "messages"), WEEKS, f"{root}/messages")
+
+    def start():
+        return totals.start_index_refresh(replay.records(spark), f"{root}/index", f"{root}/_checkpoints")
+
+    def entries() -> DataFrame:
+        return read_latest(spark, f"{root}/index") or spark.createDataFrame([], INDEX)
+
+    replay.release(0)
+    replay.run(start(), [1])
+    # Written down, since the restarted stream replaces the version it is read from.
+    entries().select("doc_id", F.col("text").alias("text_at_stop")).write.parquet(f"{root}/at-stop")
+    replay.run(start(), [2, 3])
+    stopped = spark.read.parquet(f"{root}/at-stop")
+    return entries().join(stopped, "doc_id", "left").select("doc_id", "text_at_stop", "text", "embedding")
+
+
 def stream_answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream-answers")
     questions = stream_of(spark, tables_dir, "questions", table(spark, tables_dir, "questions").schema)

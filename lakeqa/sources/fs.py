@@ -39,6 +39,15 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return any(s.isFile() for s in fs.listStatus(p))
 
 
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src``, which this run has written, to the new path ``dst``: at once on HDFS and local disks."""
+    fs, s = _fs(spark, src)
+    _, d = _fs(spark, dst)
+    fs.mkdirs(d.getParent())
+    if not fs.rename(s, d):
+        raise OSError(f"cannot move {src} to {dst}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.create(p, True).close()

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lakeqa import entrypoints as ep
 from lakeqa.models import ModelEmbedder
-from lakeqa.operators import history
+from lakeqa.operators import aggregation, cleaning, history
+from lakeqa.operators import messages as message_ops
 from lakeqa.plans import refresh, updates
 from lakeqa.schemas import GOLD
 from lakeqa.sources.index import IndexNotFoundError, load_index, save_index
@@ -179,3 +180,30 @@ def test_approximate_search_fills_every_question_of_a_small_index(spark):
     for n, k in ((1, 4), (2, 4), (16, 14)):
         entries = spark.createDataFrame([(f"e{i}", [float(i * i), float(i)]) for i in range(n)], "doc_id string, embedding array<double>")
         assert approx_nearest(queries, entries, k).count() == 5 * min(k, n)
+
+
+def test_index_stream_ends_as_if_never_stopped(spark, sf0001, monkeypatch):
+    read, queries = [], []
+    run = ep.Replay.run
+
+    def watched(self, query, steps):
+        run(self, query, steps)
+        queries.append(query.id)
+        read.append([p["numInputRows"] for p in query.recentProgress if p["numInputRows"]])
+
+    monkeypatch.setattr(ep.Replay, "run", watched)
+    got = {r.doc_id: r for r in ep.stream_index_refresh_restart(spark, sf0001).collect()}
+    messages = spark.read.parquet(f"{sf0001}/messages.parquet").withColumn("t", F.unix_seconds("timestamp"))
+    ends = [0, *ep.WEEKS, 2**40]
+    assert read == [[messages.where((F.col("t") >= a) & (F.col("t") < b)).count() for a, b in zip(ends[i:], ends[i + 1 : i + 3])] for i in (0, 2)]
+    assert len(set(queries)) == 1  # one query, continued from its checkpoint
+    whole = {r.doc_id: r for r in ep.stream_index_refresh(spark, sf0001).collect()}
+    assert {k: (r.text, r.embedding) for k, r in got.items()} == {k: (r.text, r.embedding) for k, r in whole.items()}
+    early = aggregation.category_totals(cleaning.to_silver(message_ops.to_bronze(messages.where(F.col("t") < ep.WEEKS[1]))))
+    texts = {r.doc_id: r.text for r in refresh.index_rows(early).collect()}
+    assert {k: r.text_at_stop for k, r in got.items()} == {k: texts.get(k) for k in got}
+
+
+def test_streamed_totals_without_messages_are_empty(spark, scratch):
+    os.makedirs(f"{scratch}/messages.parquet")
+    assert ep.stream_category_totals(spark, scratch).columns == ["category", "rows", "total_sales"]
