@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 #: Words remembered by a worker, each of at most LONG characters: at most about 80 MB. And words merged together.
 REMEMBERED = 250_000
 LONG = 40
-TOGETHER = 20_000
+TOGETHER = 5_000
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space is split as in PIECES; everything else stays together up to the next space.
 CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
@@ -204,10 +204,11 @@ class ByteBpe:
         @F.arrow_udf("binary")
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                found: list[bytes] = []
-                for at in range(0, len(batch), 250):
-                    found += encode_batch(batch.slice(at, 250).to_pylist(), _loaded(content))
-                yield pa.array(found, pa.binary())
+                parts = [pa.array(encode_batch(batch.slice(at, 250).to_pylist(), _loaded(content)), pa.binary()) for at in range(0, len(batch), 250)]
+                yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+                # Workers live on for other stages, which need the memory too.
+                del batch, parts
+                pa.default_memory_pool().release_unused()
 
         return run.asNondeterministic()(text)  # so that Spark never repeats the work where the ids are used twice
 

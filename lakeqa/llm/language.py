@@ -134,6 +134,9 @@ def predict_language(text: Column, samples: dict[str, bytes]) -> Column:
         for batch in batches:
             lang, score, n_bytes = zip(*(judge(t.as_py(), models) for t in batch)) if len(batch) else ((), (), ())
             yield pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64()), pa.array(n_bytes, pa.int64())], ["lang", "score", "n_bytes"])
+            # Workers live on for other stages, which need the memory too.
+            del batch
+            pa.default_memory_pool().release_unused()
 
     return predict(text)
 

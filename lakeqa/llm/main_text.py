@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lakeqa.llm.page_nodes import node_features, parse_page
 
 #: Start tags around the parts of a page, as sites commonly write them.
-ARTICLE = ["article", "main", "article class='post'", "div class='post-content'", "div id='content'", "section class='entry'", "div class='story-body'", "div class='col-8'", "div"]
+ARTICLE = ["article", "main", "article class='post'", "div class='post-content'", "div id='content'", "section class='entry'", "div class='story-body'", "div class='col-8'", "div", "div class='top-story'", "div class='share-your-story'", "div class='main-content with-sidebar'"]
 AROUND = ["div class='container'", "div id='wrapper'", "div", "div class='page'", "body"]
 MENUS = ["nav", "div class='menu'", "div id='navigation'", "header", "ul class='nav'", "div class='breadcrumbs'", "div id='top-bar'"]
 SHORT = ["div class='ad'", "div class='cookie-notice'", "div class='alert'", "aside class='promo'", "div class='sponsored'", "form", "div class='newsletter'", "div class='share'", "header class='site-header'", "div id='gdpr-banner'"]
@@ -30,16 +30,17 @@ REPLIES = ["section id='comments'", "div class='comments'", "ol class='commentli
 FOOTERS = ["footer", "div id='footer'", "div class='copyright'", "div class='site-footer'"]
 #: Names that say nothing, so that the trees also learn from links, lengths and siblings.
 NAMELESS = ["div class='c17'", "div", "section class='block'"]
-MARK = "kept"
+#: Marks of invented pages: the nearest one around or on an element tells what it is.
+KEPT, GONE = "kept", "gone"
 
 
 def laid_out(texts: list[str], rng: random.Random) -> str:
-    """A page made of ``texts``, in which the main article's tag carries the word MARK."""
+    """A page made of ``texts``, in which the main text and everything else are marked."""
     long = [t for t in texts if len(t) > 60] or ["A longer sentence stands in for the text of this page, which has none."]
     words = " ".join(texts).split() or ["word"]
 
-    def put(tag: str, inner: str) -> str:
-        return f"<{tag}>{inner}</{tag.split()[0]}>"
+    def put(tag: str, inner: str, mark: str = "") -> str:
+        return f"<{tag}{' itemprop=' + mark if mark else ''}>{inner}</{tag.split()[0]}>"
 
     def few(n: int) -> str:
         return " ".join(rng.choices(words, k=rng.randint(1, n)))
@@ -50,33 +51,52 @@ def laid_out(texts: list[str], rng: random.Random) -> str:
     def menu(n: int) -> str:
         return put("ul", "".join(put("li", f"<a href='/'>{few(3)}</a>") for _ in range(rng.randint(2, n))))
 
-    def paragraphs(n: int) -> str:
-        return "".join(put("p", rng.choice(long) if rng.random() < 0.8 else few(8)) for _ in range(rng.randint(1, n)))
-
-    inner = put(rng.choice(["h1", "h2"]), few(9)) + paragraphs(12)
-    if rng.random() < 0.4:
-        inner += put("h2", few(6)) + put("ul", "".join(put("li", few(15)) for _ in range(4))) + put("blockquote", few(30)) + paragraphs(4)
-    if rng.random() < 0.3:
-        inner += put(rng.choice(SHORT), few(12)) + paragraphs(3)
-    tag = rng.choice(ARTICLE)
-    page = [put(furniture(MENUS), menu(10))]
-    page += [put(rng.choice(SHORT), few(25)) for _ in range(rng.randint(0, 3))]
-    page.append(f"<{tag} itemprop={MARK}>{inner}</{tag.split()[0]}>")
+    def paragraph() -> str:
+        text = rng.choice(long) if rng.random() < 0.8 else few(8)
+        return f"{text} <a href='/'>{few(4)}</a> {few(9)}" if rng.random() < 0.15 else text
+
+    def paragraphs(n: int, least: int = 1) -> str:
+        return "".join(put("p", paragraph()) for _ in range(rng.randint(least, n)))
+
+    def article() -> str:
+        inner = put(rng.choice(["h1", "h2"]), few(9)) + paragraphs(12)
+        if rng.random() < 0.4:
+            inner += put("h2", few(6)) + put("ul", "".join(put("li", few(15)) for _ in range(4))) + put("blockquote", few(30)) + paragraphs(4)
+        if rng.random() < 0.3:
+            inner += put(rng.choice(SHORT), few(12), GONE) + paragraphs(3)
+        if rng.random() < 0.3:
+            inner += menu(8) + paragraphs(4)
+        if rng.random() < 0.2:
+            inner += put("table", "".join(put("tr", put("td", few(4)) + put("td", few(12))) for _ in range(rng.randint(1, 6)))) + paragraphs(2)
+        return inner
+
+    kind = rng.random()
+    if kind < 0.7:
+        main = [put(rng.choice(ARTICLE), article(), KEPT)]
+    elif kind < 0.8:  # text in the cells of a table
+        main = [put("table", put("tr", put("td", rng.choice([paragraphs(8, 2), "<br><br>".join(paragraph() for _ in range(5))]))), KEPT)]
+    elif kind < 0.9:  # paragraphs beside the furniture, without an element of their own
+        main = [put("p", paragraph(), KEPT) for _ in range(rng.randint(2, 9))]
+    else:
+        main = [" ".join(paragraph() for _ in range(rng.randint(1, 4)))]  # bare text: the page's own
+    page = [put(furniture(MENUS), menu(10), GONE)]
+    page += [put(rng.choice(SHORT), few(25), GONE) for _ in range(rng.randint(0, 3))]
+    page += main
     if rng.random() < 0.5:
-        page.insert(rng.randint(0, len(page)), put(furniture(BESIDE), put("h3", few(3)) + (menu(8) if rng.random() < 0.6 else paragraphs(2))))
+        page.insert(rng.randint(0, 1) * len(page), put(furniture(BESIDE), put("h3", few(3)) + (menu(8) if rng.random() < 0.6 else paragraphs(2)), GONE))
     if rng.random() < 0.5:
-        page.append(put(rng.choice(REPLIES), "".join(put(rng.choice(["div", "li", "article"]), put("p", rng.choice(long))) for _ in range(rng.randint(1, 8)))))
-    page.append(put(furniture(FOOTERS), few(20)))
-    return put(rng.choice(AROUND), "".join(page))
+        page.append(put(rng.choice(REPLIES), "".join(put(rng.choice(["div", "li", "article"]), put("p", rng.choice(long))) for _ in range(rng.randint(1, 8))), GONE))
+    page.append(put(furniture(FOOTERS), few(20), GONE))
+    return put(rng.choice(AROUND), "".join(page), KEPT if kind >= 0.9 else "")
 
 
 def labelled_nodes(html: str) -> list[tuple[list[float], float]]:
-    """Features and label of every node that owns text; the marked article's are 1, furniture in it 0."""
+    """Features and label of every node that owns text: 1 for main text, else 0."""
     nodes, _ = parse_page(html)
     inside = [False] * len(nodes)
     for i, node in enumerate(nodes):
-        inside[i] = MARK in node.words or (node.parent >= 0 and inside[node.parent] and f"{node.tag}" not in ("aside", "form", "header") and not node.words)
-        node.words -= {MARK}
+        inside[i] = KEPT in node.words or (GONE not in node.words and node.parent >= 0 and inside[node.parent])
+        node.words -= {KEPT, GONE}
     return [(x, float(y)) for x, y, node in zip(node_features(nodes), inside, nodes) if node.blocks]
 
 
@@ -167,6 +187,8 @@ def main_text(html: Column, tables: list[np.ndarray]) -> Column:
             for nodes, blocks in parsed:
                 own = [s if n.blocks else 0.0 for s, n in zip(scores[first : first + len(nodes)].tolist(), nodes)]
                 first += len(nodes)
+                if len(nodes) == 1:
+                    own = [1.0]  # no markup: all of it is text
                 kept = consistent_choice([n.parent for n in nodes], own)
                 own_kept = [b for n, k, s in zip(nodes, kept, own) if k and s > 0 for b in n.blocks]
                 out.append("\n".join(blocks[b] for b in sorted(own_kept)))
