@@ -22,8 +22,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Words remembered by a worker, each of at most LONG characters: at most about 80 MB. And words merged together.
-REMEMBERED = 250_000
+#: Words remembered by a worker, each of at most LONG characters: at most about 110 MB. And words merged together.
+REMEMBERED = 350_000
 LONG = 40
 TOGETHER = 5_000
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
