@@ -16,9 +16,10 @@ from pyspark.sql.types import StructType
 from lakeqa.functions.embedding import HashingEmbedder, nonzero_weights
 from lakeqa.functions.text import sales_sentence
 from lakeqa import models
-from lakeqa.operators import aggregation, answering, approx, arrivals, cleaning, history, knn, messages
-from lakeqa.plans import end_to_end, erasure, refresh, updates
+from lakeqa.operators import aggregation, answering, approx, arrivals, buyers, cleaning, history, knn, messages
+from lakeqa.plans import end_to_end, erasure, guarded, refresh, updates
 from lakeqa.schemas import DEFAULT_DIM, DEFAULT_K, GOLD, INDEX, MESSAGE, SILVER, TRANSACTION
+from lakeqa.sources import bronze as bronze_files
 from lakeqa.sources import fs
 from lakeqa.sources.index import live_version, load_index, save_index, usable_entries
 from lakeqa.sources.messages import message_stream, publish
@@ -87,6 +88,10 @@ def best_sellers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame
     return aggregation.best_sellers(cleaning.to_silver(table(spark, tables_dir, "bronze_rows")), k)
 
 
+def buyer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buyers.buyer_retention(cleaning.to_silver(table(spark, tables_dir, "bronze_rows")))
+
+
 # Message reports
 
 
@@ -168,6 +173,12 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.full_refresh(spark, lake_on_bronze(spark, tables_dir, "refresh"))
 
 
+def guarded_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The refresh without impossible sales; these end in a table of their own."""
+    paths = lake_on_bronze(spark, tables_dir, "guarded")
+    return guarded.guarded_refresh(spark, paths, fresh_dir(spark, "held-back"))
+
+
 def erase_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Erase the buyer with the most rows from a lake of its own, built from ``bronze_rows``."""
     paths = lake(spark, "erasure")
@@ -274,6 +285,9 @@ def answers_as_of_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Streams, each run until caught up with what the source holds
 
+#: Ends of the replayed steps: midnight UTC on 9, 16 and 23 March 2026.
+WEEKS = [1773014400, 1773619200, 1774224000]
+
 
 def stream_of(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
     """A table read as a file stream, whether it is one file or a folder of part files.
@@ -306,6 +320,34 @@ def stream_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, silver, SILVER)
 
 
+def compact_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the topic day by day, merging Bronze's files on 16 March 2026 between two runs of the stream.
+
+    ``moment, category, rows, files``: what a reader of Bronze finds just before the merge (1),
+    just after it (2) and at the end (3).
+    """
+    root = fresh_dir(spark, "compaction")
+    bronze, records = f"{root}/bronze", table(spark, tables_dir, "messages")
+    # One row per day.
+    days = sorted(r[0] for r in records.select(F.floor(F.unix_seconds("timestamp") / 86400)).distinct().collect())
+    replay = Replay(records, [day * 86400 for day in days[1:]], f"{root}/messages")
+    before = max(1, sum(day * 86400 < WEEKS[1] for day in days))
+
+    def look(moment: int) -> None:
+        found = bronze_files.read_bronze(spark, bronze).groupBy("category").agg(F.count("*").alias("rows"))
+        files = F.lit(bronze_files.data_files(spark, bronze)).cast("long")
+        found.select(F.lit(moment).alias("moment"), "category", "rows", files.alias("files")).write.mode("append").parquet(f"{root}/seen")
+
+    replay.release(0)
+    replay.run(ingest.start_bronze(replay.records(spark), bronze), range(1, before))
+    look(1)
+    bronze_files.merge_files(spark, bronze)
+    look(2)
+    replay.run(ingest.start_bronze(replay.records(spark), bronze), range(before, len(days)))
+    look(3)
+    return spark.read.parquet(f"{root}/seen")
+
+
 def _totals(spark: SparkSession, tables_dir: str, start, name: str, schema: str | StructType) -> DataFrame:
     """The table that a stream started by ``start`` keeps, empty with ``schema`` if no message came."""
     root = fresh_dir(spark, name)
@@ -323,12 +365,14 @@ def stream_daily_category_sales(spark: SparkSession, tables_dir: str) -> DataFra
     return _totals(spark, tables_dir, totals.start_daily_category_sales, "stream-daily", "date date, category string, rows long, total_sales double")
 
 
-def stream_index_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _totals(spark, tables_dir, totals.start_index_refresh, "stream-index", INDEX).select("doc_id", "text", "embedding")
+def topic_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What arrived in each hour and how much of it was unusable, silent hours included."""
+    hours = _totals(spark, tables_dir, totals.start_topic_health, "topic-health", "hour long, messages long, unparsed long, incomplete long")
+    return arrivals.with_silent_hours(hours)
 
 
-#: Ends of the replayed steps: midnight UTC on 9, 16 and 23 March 2026.
-WEEKS = [1773014400, 1773619200, 1774224000]
+def stream_index_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _totals(spark, tables_dir, totals.start_index_refresh, "stream-index", INDEX).select("doc_id", "text", "embedding")
 
 
 def stream_index_refresh_restart(spark: SparkSession, tables_dir: str) -> DataFrame:

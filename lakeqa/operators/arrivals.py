@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeqa.functions.payload import decode_text, parse_transaction
 from lakeqa.functions.text import silver_category
 from lakeqa.operators.cleaning import is_complete, revenue, to_silver
-from lakeqa.operators.messages import parse_payloads
-from lakeqa.schemas import TOPIC
+from lakeqa.operators.messages import on_topic, parse_payloads
+from lakeqa.schemas import TOPIC, TRANSACTION_COLUMNS
 from lakeqa.workspace import shared_root
 
 ARRIVED = "arrived"
@@ -74,3 +75,29 @@ def late_arrivals(messages: DataFrame, topic: str | None = TOPIC) -> DataFrame:
         F.coalesce(F.sum(F.when(late, revenue())), F.lit(0.0)).alias("late_sales"),
         F.max(ARRIVED).alias("last_arrival"),
     )
+
+
+def hourly_health(messages: DataFrame, topic: str | None = TOPIC) -> DataFrame:
+    """``hour, messages, unparsed, incomplete`` for every hour in which a message arrived.
+
+    ``hour`` counts the hours since 1970. ``unparsed`` messages are not one JSON object, and
+    ``incomplete`` ones are, but cleaning drops their row. Works on streams too.
+    """
+    source = messages if topic is None else on_topic(messages, topic)
+    hour = F.floor(F.unix_seconds("timestamp") / 3600).cast("long").alias("hour")
+    # Out of a generator, so that all three counts share one parse.
+    sales = source.select(hour, F.inline(F.array(F.struct(parse_transaction(decode_text(F.col("value"))).alias("sale")))))
+    complete = is_complete([f"sale.{c}" for c in TRANSACTION_COLUMNS], "sale.price")
+    return sales.groupBy("hour").agg(
+        F.count("*").alias("messages"),
+        F.count_if(F.col("sale").isNull()).alias("unparsed"),
+        F.count_if(F.col("sale").isNotNull() & ~complete).alias("incomplete"),
+    )
+
+
+def with_silent_hours(health: DataFrame) -> DataFrame:
+    """``hourly_health`` with zeros for the hours without a message in between, and hours as their start."""
+    span = health.agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    hours = span.select(F.explode(F.sequence("first", "last")).alias("hour"))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("messages", "unparsed", "incomplete")]
+    return hours.join(health, "hour", "left").select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), *counts)

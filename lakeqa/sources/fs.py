@@ -28,6 +28,12 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
 
 
+def child_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """Names of the files directly in ``path`` and their sizes in bytes."""
+    fs, p = _fs(spark, path)
+    return {str(s.getPath().getName()): int(s.getLen()) for s in fs.listStatus(p) if s.isFile()}
+
+
 def has_file(spark: SparkSession, path: str, name: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, name)))

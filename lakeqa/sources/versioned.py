@@ -37,11 +37,12 @@ def made_here(path: str) -> bool:
     return path in _made
 
 
-def commit_version(df: DataFrame, root: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
+def commit_version(
+    df: DataFrame, root: str, fmt: str = "parquet", partition_by: list[str] | None = None, prefix: str = VERSION_PREFIX
+) -> str:
     """Write ``df`` as the newest version of the table at ``root``; returns its path."""
     spark = df.sparkSession
-    version = _new_version()
-    final = f"{root}/{VERSION_PREFIX}{version}"
+    final = f"{root}/{prefix}{_new_version()}"
     try:
         df.write.format(fmt).mode("errorifexists").partitionBy(*partition_by or []).save(final)
     except Exception:
@@ -52,15 +53,21 @@ def commit_version(df: DataFrame, root: str, fmt: str = "parquet", partition_by:
     return final
 
 
+def committed(spark: SparkSession, root: str, prefix: str = VERSION_PREFIX) -> list[str]:
+    """Paths of all complete versions, oldest first."""
+    named = (f"{root}/{d}" for d in fs.child_dirs(spark, root) if d.startswith(prefix))
+    return [path for path in named if fs.has_file(spark, path, COMMITTED)]
+
+
 def expire(spark: SparkSession, root: str, keep: int = 2) -> list[str]:
     """Delete all but the newest ``keep`` committed versions, as far as this run made them.
 
     Readers of a deleted version fail, so keep the one before the newest while any may be
     reading it. Returns the older versions of other runs, which are left alone.
     """
-    committed = [f"{root}/{v}" for v in fs.child_dirs(spark, root) if v.startswith(VERSION_PREFIX) and fs.has_file(spark, f"{root}/{v}", COMMITTED)]
+    complete = committed(spark, root)
     left = []
-    for path in committed[: max(0, len(committed) - keep)]:
+    for path in complete[: max(0, len(complete) - keep)]:
         if path in _made:
             fs.remove_own(spark, path)
             _made.discard(path)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeqa.functions.embedding import HashingEmbedder
 from lakeqa.functions.text import sales_sentence
 from lakeqa.operators.aggregation import category_rows_and_totals, daily_category_sales
+from lakeqa.operators.arrivals import hourly_health
 from lakeqa.operators.cleaning import to_silver
 from lakeqa.operators.messages import to_bronze
 from lakeqa.schemas import TOPIC
@@ -54,6 +55,17 @@ def start_daily_category_sales(
     return _start(agg, sink, checkpoint, trigger)
 
 
+def start_topic_health(
+    records: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None, topic: str | None = TOPIC
+) -> StreamingQuery:
+    """Keep ``hourly_health`` current; a record counts in its hour however late it is read."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch, out_root, ["hour"])
+
+    return _start(hourly_health(records, topic), sink, checkpoint, trigger)
+
+
 def start_index_refresh(
     records: DataFrame,
     index_root: str,

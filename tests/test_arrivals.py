@@ -1,4 +1,4 @@
-"""Arrival reports and best sellers against plain Python."""
+"""Arrival, buyer and best-seller reports against plain Python."""
 
 import datetime as dt
 import math
@@ -7,7 +7,10 @@ from collections import defaultdict
 import pytest
 
 from lakeqa import entrypoints as ep
-from lakeqa.operators import aggregation, arrivals, cleaning
+from lakeqa.operators import aggregation, arrivals, buyers, cleaning
+from lakeqa.sources.replay import Replay
+from lakeqa.sources.versioned import read_latest
+from lakeqa.streaming import totals
 
 UTC = dt.timezone.utc
 
@@ -54,9 +57,9 @@ def test_gold_after_each_refresh(spark, sf0001, zone):
     assert got.keys() == expected.keys()
     assert all(got[k][0] == n and close(got[k][1], total) for k, (n, total) in expected.items())
     last = max(day for day, _ in got)
-    totals = {r.category: (r.rows, r.total_sales) for r in ep.message_category_totals(spark, sf0001).collect()}
-    assert {c for day, c in got if day == last} == totals.keys()
-    assert all(got[last, c][0] == n and close(got[last, c][1], total) for c, (n, total) in totals.items())
+    whole = {r.category: (r.rows, r.total_sales) for r in ep.message_category_totals(spark, sf0001).collect()}
+    assert {c for day, c in got if day == last} == whole.keys()
+    assert all(got[last, c][0] == n and close(got[last, c][1], total) for c, (n, total) in whole.items())
 
 
 def test_late_arrivals(spark, sf0001, zone):
@@ -99,3 +102,36 @@ def test_best_sellers_with_ties_and_a_hot_category(spark):
     # The k best of each task, then the k best of all.
     assert found._jdf.queryExecution().executedPlan().toString().count("WindowGroupLimit") == 2
     assert {(r.category, r.rank, r.product_id, r.units) for r in found.collect()} == expected
+
+
+def test_hourly_health(spark, sf0001, zone):
+    expected = defaultdict(lambda: [0, 0, 0])
+    for arrival, category, *_ in parsed_rows(spark, sf0001):
+        hour = int(arrival.timestamp()) // 3600
+        expected[hour][0] += 1
+        expected[hour][2] += category is None
+    for r in ep.unparsed_messages(spark, sf0001).selectExpr("unix_seconds(timestamp) as t").collect():
+        expected[r.t // 3600][1] += 1
+        expected[r.t // 3600][2] -= 1
+    rows = ep.topic_health(spark, sf0001).selectExpr("unix_seconds(hour) / 3600 as h", "messages", "unparsed", "incomplete").collect()
+    assert {r.h: [*r][1:] for r in rows} == {h: expected[h] for h in range(min(expected), max(expected) + 1)}
+    assert len(rows) == len({r.h for r in rows})
+
+
+def test_hourly_health_after_a_restart(spark, sf0001, scratch):
+    messages = spark.read.parquet(f"{sf0001}/messages.parquet")
+    replay = Replay(messages, [1773619200, 1774000000], f"{scratch}/messages")
+    replay.release(0)
+    for steps in ([1], [2]):
+        replay.run(totals.start_topic_health(replay.records(spark), f"{scratch}/hours", f"{scratch}/checkpoint"), steps)
+    found = read_latest(spark, f"{scratch}/hours")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, arrivals.hourly_health(messages).collect()))
+    assert arrivals.with_silent_hours(found.limit(0)).count() == 0
+
+
+def test_retention_of_buyers(spark):
+    # Made-up visits: a guest account with most rows, a Sunday and the Monday after it, and no date.
+    days = [("guest", "2024-01-07")] * 500 + [("guest", "2024-01-08"), ("guest", "2024-03-01"), ("", "2024-01-01"), ("b", "2024-01-08"), ("b", None)]
+    silver = spark.createDataFrame(days, "user_id string, date string").selectExpr("user_id", "cast(date as date) as date")
+    got = {(str(r.first_week), r.weeks_later): r.buyers for r in buyers.buyer_retention(silver).collect()}
+    assert got == {("2024-01-01", 0): 2, ("2024-01-01", 1): 1, ("2024-01-01", 8): 1, ("2024-01-08", 0): 1}

@@ -3,7 +3,7 @@
 import pytest
 
 from lakeqa import entrypoints as ep
-from lakeqa.operators import aggregation, cleaning, messages
+from lakeqa.operators import aggregation, buyers, cleaning, messages
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -16,6 +16,7 @@ CASES = [
     (ep.silver_to_gold, aggregation.GOLD_SQL),
     (ep.bronze_to_silver, cleaning.SILVER_SQL),
     (ep.best_sellers, aggregation.BEST_SELLERS_SQL),
+    (ep.buyer_retention, buyers.BUYER_RETENTION_SQL),
     (ep.repeated_payloads, messages.REPEATED_PAYLOADS_SQL),
 ]
 
