@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeqa.broadcasting import broadcast_if_small
+from lakeqa.workspace import fresh_dir
+
 WHITE_SPACE = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LAST_ID = 2**63 - 1
@@ -61,6 +64,11 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 10)
         .agg(F.count_distinct("id").alias("docs"), F.min("id").alias("first"))
         .where(F.col("docs") >= min_docs)
     )
+    # Written down, so that its size is known. Where it is too large to go to every task, both sides of
+    # the join are dealt out anew, and adaptive execution can split a line that fills most of the corpus.
+    path = fresh_dir(docs.sparkSession, "repeated-lines")
+    repeated.write.parquet(path)
+    repeated = broadcast_if_small(docs.sparkSession.read.parquet(path))
     dropped = (
         lines.join(repeated, ["hash", "hash2"])
         .where("id != first")

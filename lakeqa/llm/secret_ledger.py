@@ -13,6 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeqa.sources.versioned import commit_version, committed
+from lakeqa.workspace import fresh_dir
+
+SCAN_PREFIX = "scan-"
 SPANS = "array<struct<start:int,rule:int,end:int,kind:string>>"
 
 
@@ -76,6 +80,22 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[R
     return distinct.select("blob", F.lit(version).alias("rules_version"), found.alias("spans"))
 
 
+def read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
+    """All complete scans saved at ``path``; None before the first."""
+    scans = committed(spark, path, SCAN_PREFIX)
+    return spark.read.parquet(*scans) if scans else None
+
+
+def scan_into(docs: DataFrame, path: str, rules: tuple[Rule, ...] = RULES, version: int = RULES_VERSION) -> DataFrame:
+    """Scan what the ledger saved at ``path`` lacks, add it there and return the whole ledger.
+
+    A scan that fails adds nothing. Let one scan at a time write to a ledger, since two would
+    both add the contents that are new to both.
+    """
+    commit_version(scan_unseen(docs, read_ledger(docs.sparkSession, path), rules, version), path, prefix=SCAN_PREFIX)
+    return read_ledger(docs.sparkSession, path)
+
+
 def findings(docs: DataFrame, ledger: DataFrame, version: int = RULES_VERSION) -> DataFrame:
     """``doc_id, spans`` for every row of ``docs (doc_id, text)``, from the ledger.
 
@@ -86,10 +106,14 @@ def findings(docs: DataFrame, ledger: DataFrame, version: int = RULES_VERSION) -
     return docs.select("doc_id", content_address(F.col("text")).alias("blob")).join(known, "blob", "left").drop("blob")
 
 
-def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Credentials in every document: counts by kind, all spans and their digest."""
+def secret_spans(spark: SparkSession, tables_dir: str, ledger: str | None = None) -> DataFrame:
+    """Credentials in every document: counts by kind, all spans and their digest.
+
+    ``ledger`` is the folder of a ledger to go on with; without one, a new ledger is begun and
+    every content scanned.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    found = findings(docs, scan_unseen(docs))
+    found = findings(docs, scan_into(docs, ledger or fresh_dir(spark, "secret-ledger")))
     counts = [F.size(F.array_remove(F.col("spans.kind"), rule.kind)) for rule in RULES]
     counts = [(F.size("spans") - others).cast("long").alias(f"n_{rule.kind}") for rule, others in zip(RULES, counts)]
     listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -68,11 +68,11 @@ def top_k(queries: DataFrame, entries: DataFrame, k: int = 10) -> DataFrame:
     Both tables hold ``id`` (long) and ``vector`` (array<long>). Equal scores go to the
     smaller id, ranks start at 1, and a query is never its own result. Only vectors of the
     same length are compared; rows with a null id or vector take no part. A query with
-    fewer than k candidates gets all of them. Repeated entries all count. Products beyond
-    64 bits are not supported.
+    fewer than k candidates gets all of them. Repeated entries all count; of queries with one
+    id, the one with the smallest vector is asked. Products beyond 64 bits are not supported.
     """
     usable = "id is not null and vector is not null and size(vector) > 0"
-    queries, entries = queries.where(usable), entries.where(usable)
+    queries, entries = queries.where(usable).groupBy("id").agg(F.min("vector").alias("vector")), entries.where(usable)
     shards = -(-entries.count() // SHARD_ROWS) or 1
     blocks = -(-queries.count() // QUERY_ROWS) or 1
     width = F.size("vector").alias("width")
