@@ -1,5 +1,6 @@
 """Jobs that write storage: refresh, index versions, update calls, streams."""
 
+import glob
 import os
 
 import pytest
@@ -10,9 +11,10 @@ from lakeqa.models import ModelEmbedder
 from lakeqa.operators import aggregation, cleaning, history
 from lakeqa.operators import messages as message_ops
 from lakeqa.plans import refresh, updates
-from lakeqa.schemas import GOLD
+from lakeqa.schemas import GOLD, MESSAGE
 from lakeqa.sources.index import IndexNotFoundError, load_index, save_index
 from lakeqa.sources.tables import current_path, read_table
+from lakeqa.workspace import shared_root
 from tests.helpers import assert_matches_sql
 
 EVENTS_TO_TRANSACTIONS = """
@@ -207,3 +209,28 @@ def test_index_stream_ends_as_if_never_stopped(spark, sf0001, monkeypatch):
 def test_streamed_totals_without_messages_are_empty(spark, scratch):
     os.makedirs(f"{scratch}/messages.parquet")
     assert ep.stream_category_totals(spark, scratch).columns == ["category", "rows", "total_sales"]
+
+
+def finished_batches(spark) -> dict[str, int]:
+    """Micro-batches by checkpoint, of all streams so far."""
+    root = shared_root(spark).removeprefix("file:")
+    found = glob.glob(f"{root}/lakeqa/**/commits", recursive=True)
+    return {folder: sum(name.isdigit() for name in os.listdir(folder)) for folder in found}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ep.stream_daily_category_sales,
+    ],
+)
+def test_streams_read_small_files_together(spark, scratch, job):
+    # Made-up sales, spread over four files.
+    sale = """'{"user_id":"u","product_id":"p","category":"c","price":2.5,"quantity":1,"timestamp":"2026-03-02"}'"""
+    sent = f"null key, cast({sale} as binary) value, 'transactions' topic, 0 partition, id offset, timestamp_seconds(id) timestamp, 0 timestampType"
+    columns = [F.col(f.name).cast(f.dataType) for f in MESSAGE]
+    spark.sql(f"SELECT {sent} FROM range(0, 40, 1, 4)").select(columns).write.parquet(f"{scratch}/messages.parquet")
+    spark.sql("SELECT 1L question_id, 'c' question, timestamp_seconds(1) asked_at").write.parquet(f"{scratch}/questions.parquet")
+    before = finished_batches(spark)
+    assert job(spark, scratch).count() > 0
+    assert [n for folder, n in finished_batches(spark).items() if folder not in before] == [1]
