@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeqa import entrypoints as ep
 from lakeqa.models import extractive_client
-from lakeqa.operators import answering, knn
+from lakeqa.operators import answering, approx, knn, shelves
 from lakeqa.operators.approx import approx_nearest
 from lakeqa.schemas import FALLBACK_ANSWER
 
@@ -109,6 +109,31 @@ def test_large_index_recall_with_few_pairs(spark, sf001):
     assert hits >= 0.95 * 4 * len(qv)
 
 
+def test_many_queries_meet_few_copies_of_the_index(spark, monkeypatch):
+    # Made-up vectors around 40 centres, more than half of them around the first and many of these equal.
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(40, 8))
+    of = np.where(rng.random(6_000) < 0.55, 0, rng.integers(0, 40, 6_000))
+    vectors = centres[of] + rng.normal(size=(6_000, 8)) / 10
+    vectors[(of == 0) & (rng.random(6_000) < 0.6)] = centres[0]
+    monkeypatch.setattr(shelves, "SHELF_ROWS", 800)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, embedding array<double>").repartition(4)
+    entries, queries = frame.where("id < 4000").withColumnRenamed("id", "doc_id"), frame.where("id >= 4000").withColumnRenamed("id", "question_id")
+    sent = []
+    search = approx.search_shelves
+    monkeypatch.setattr(approx, "search_shelves", lambda q, e, plan, k: sent.append(plan) or search(q, e, plan, k))
+    got = {}
+    for r in approx_nearest(queries, entries, k=4, scan_queries=100).collect():
+        got.setdefault(r.question_id, []).append((r.rank, r.doc_id, r.distance))
+    exact = ((vectors[4000:, None] - vectors[None, :4000]) ** 2).sum(axis=2)
+    assert len(got) == 2000 and all([rank for rank, *_ in sorted(rows)] == [1, 2, 3, 4] for rows in got.values())
+    assert all(abs(exact[q - 4000, e] - d) < 1e-9 for q, rows in got.items() for _, e, d in rows)
+    hits = sum(d <= np.sort(exact[q - 4000])[3] + 1e-9 for q, rows in got.items() for *_, d in rows)
+    assert hits >= 0.95 * 4 * 2000
+    visits = sum(plan.entry_parts[plan.visits(vectors[4000:])[1]].sum() for plan in sent)
+    assert max(sent[0].entry_parts) > 1 and visits < 6 * 2000
+
+
 def test_answer_statuses(spark, sf001):
     answers = {r.question_id: r for r in ep.answer_questions(spark, sf001).collect()}
     questions = spark.read.parquet(f"{sf001}/questions.parquet")
