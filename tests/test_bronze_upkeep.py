@@ -2,9 +2,11 @@
 
 import glob
 import math
+import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeqa import entrypoints as ep
 from lakeqa.operators.messages import publish_rows
@@ -78,6 +80,16 @@ def test_merged_files_keep_every_row(spark, scratch, monkeypatch):
     assert content(spark, path) == counted(left)
 
 
+def test_merging_shares_the_files_out_evenly(spark, scratch):
+    path = f"{scratch}/bronze"
+    rows = spark.range(0, 24_000, 1, 12).selectExpr("uuid() user_id", "'p' product_id", "'c' category", "1d price", "1 quantity", "'x' timestamp")
+    rows.write.parquet(path)
+    size = sum(os.path.getsize(f) for f in glob.glob(f"{path}/*.parquet"))
+    assert bronze_source.merge_files(spark, path, file_bytes=size // 3)
+    merged = bronze_source.read_bronze(spark, path).groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in merged) == 24_000 and max(r["count"] for r in merged) <= 14_000
+
+
 def test_the_stream_goes_on_after_a_merge(spark, sf0001):
     seen = {}
     for r in ep.compact_bronze(spark, sf0001).collect():
