@@ -222,6 +222,7 @@ def finished_batches(spark) -> dict[str, int]:
     "job",
     [
         ep.stream_daily_category_sales,
+        ep.topic_health,
     ],
 )
 def test_streams_read_small_files_together(spark, scratch, job):
