@@ -223,6 +223,7 @@ def finished_batches(spark) -> dict[str, int]:
     [
         ep.stream_daily_category_sales,
         ep.topic_health,
+        ep.stream_index_refresh,
     ],
 )
 def test_streams_read_small_files_together(spark, scratch, job):
