@@ -224,6 +224,7 @@ def finished_batches(spark) -> dict[str, int]:
         ep.stream_daily_category_sales,
         ep.topic_health,
         ep.stream_index_refresh,
+        ep.stream_category_totals,
     ],
 )
 def test_streams_read_small_files_together(spark, scratch, job):
