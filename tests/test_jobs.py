@@ -225,6 +225,7 @@ def finished_batches(spark) -> dict[str, int]:
         ep.topic_health,
         ep.stream_index_refresh,
         ep.stream_category_totals,
+        ep.stream_to_bronze,
     ],
 )
 def test_streams_read_small_files_together(spark, scratch, job):
