@@ -226,6 +226,7 @@ def finished_batches(spark) -> dict[str, int]:
         ep.stream_index_refresh,
         ep.stream_category_totals,
         ep.stream_to_bronze,
+        ep.stream_silver,
     ],
 )
 def test_streams_read_small_files_together(spark, scratch, job):
