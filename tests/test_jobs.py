@@ -227,6 +227,7 @@ def finished_batches(spark) -> dict[str, int]:
         ep.stream_category_totals,
         ep.stream_to_bronze,
         ep.stream_silver,
+        ep.messages_to_answers,
     ],
 )
 def test_streams_read_small_files_together(spark, scratch, job):
