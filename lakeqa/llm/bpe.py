@@ -4,7 +4,7 @@ New words of a batch are encoded together through an index of pair occurrences:
 adjacent pair that has a merge rank maps to all its positions in the batch. The active
 ranks are applied from the lowest up, and each merge only touches the entries of its two
 neighbours. Merges never cross words, so the batch gives the same tokens as word by word.
-Encoded words are remembered by the worker, since most words of a text have been seen.
+Encoded words are remembered for the task, since most words of a text have been seen.
 """
 
 from __future__ import annotations
@@ -22,10 +22,12 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Words remembered by a worker, each of at most LONG characters: at most about 110 MB. And words merged together.
+#: Words remembered by a task, each of at most LONG characters: at most about 110 MB. And words merged together.
 REMEMBERED = 350_000
 LONG = 40
 TOGETHER = 5_000
+#: Texts encoded at a time; their ids are handed on before the next ones are encoded.
+TEXTS = 250
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space is split as in PIECES; everything else stays together up to the next space.
 CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
@@ -187,6 +189,21 @@ def _loaded(content: str) -> Vocabulary:
     return _vocabularies[key]
 
 
+def encode_batches(batches: Iterator[pa.Array], content: str) -> Iterator[pa.Array]:
+    """Token ids of the texts of one task, some texts at a time, for the tokenizer file's ``content``.
+
+    Workers live on for other stages, which need the memory too, so what a task has gathered goes
+    with it. The next one soon knows the frequent words again.
+    """
+    vocabulary = _loaded(content)
+    for batch in batches:
+        for at in range(0, max(1, len(batch)), TEXTS):
+            yield pa.array(encode_batch(batch.slice(at, TEXTS).to_pylist(), vocabulary), pa.binary())
+        del batch
+        pa.default_memory_pool().release_unused()
+    vocabulary.words.clear()
+
+
 class ByteBpe:
     """Column functions of the tokenizer stored at ``path``, a file of the tokenizers library."""
 
@@ -203,12 +220,7 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                parts = [pa.array(encode_batch(batch.slice(at, 250).to_pylist(), _loaded(content)), pa.binary()) for at in range(0, len(batch), 250)]
-                yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
-                # Workers live on for other stages, which need the memory too.
-                del batch, parts
-                pa.default_memory_pool().release_unused()
+            return encode_batches(batches, content)
 
         return run.asNondeterministic()(text)  # so that Spark never repeats the work where the ids are used twice
 
